@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from payrisk.jobs import explore, sampling, warehouse
+from payrisk.jobs import deliveries, explore, sampling, warehouse
 
 JOBS = {
     "ingest_payments": warehouse.ingest_payments,
@@ -69,6 +69,8 @@ JOBS = {
     "undersample_majority": sampling.undersample_majority,
     "undersample_majority_approx": sampling.undersample_majority_approx,
     "oversample_minority": sampling.oversample_minority,
+    "merge_payment_deliveries": deliveries.merge_payment_deliveries,
+    "incremental_fct_payments": deliveries.incremental_fct_payments,
 }
 
 KEYS = {
@@ -134,4 +136,6 @@ KEYS = {
     "undersample_majority": ["transaction_id"],
     "undersample_majority_approx": ["transaction_id"],
     "oversample_minority": ["transaction_id", "copy"],
+    "merge_payment_deliveries": ["transaction_id"],
+    "incremental_fct_payments": ["transaction_id"],
 }
