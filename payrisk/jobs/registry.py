@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from payrisk.jobs import deliveries, explore, sampling, warehouse
+from payrisk.jobs import deliveries, explore, models, sampling, warehouse
 
 JOBS = {
     "ingest_payments": warehouse.ingest_payments,
@@ -71,6 +71,21 @@ JOBS = {
     "oversample_minority": sampling.oversample_minority,
     "merge_payment_deliveries": deliveries.merge_payment_deliveries,
     "incremental_fct_payments": deliveries.incremental_fct_payments,
+    "random_forest": models.random_forest,
+    "boosted_trees": models.boosted_trees,
+    "logistic_regression": models.logistic_regression,
+    "feature_importance": models.feature_importance,
+    "stacking_classifier": models.stacking_classifier,
+    "knn_classifier": models.knn_classifier,
+    "predict_defaults": models.predict_defaults,
+    "grid_search_knn": models.grid_search_knn,
+    "grid_search_forest": models.grid_search_forest,
+    "grid_search_boosting": models.grid_search_boosting,
+    "random_search_forest": models.random_search_forest,
+    "random_search_boosting": models.random_search_boosting,
+    "attribute_model_comparison": models.attribute_model_comparison,
+    "transaction_model_comparison": models.transaction_model_comparison,
+    "smote_oversample": models.smote_oversample,
 }
 
 KEYS = {
@@ -138,4 +153,19 @@ KEYS = {
     "oversample_minority": ["transaction_id", "copy"],
     "merge_payment_deliveries": ["transaction_id"],
     "incremental_fct_payments": ["transaction_id"],
+    "random_forest": ["transaction_id"],
+    "boosted_trees": ["transaction_id"],
+    "logistic_regression": ["term"],
+    "feature_importance": ["feature"],
+    "stacking_classifier": ["transaction_id"],
+    "knn_classifier": ["transaction_id"],
+    "predict_defaults": ["transaction_id"],
+    "grid_search_knn": ["n_neighbors", "weights", "metric"],
+    "grid_search_forest": ["n_estimators", "max_depth", "max_features", "min_samples_split", "min_samples_leaf"],
+    "grid_search_boosting": ["n_estimators", "learning_rate", "max_depth"],
+    "random_search_forest": ["n_estimators", "max_depth", "max_features", "min_samples_split", "min_samples_leaf"],
+    "random_search_boosting": ["n_estimators", "learning_rate", "max_depth"],
+    "attribute_model_comparison": ["model"],
+    "transaction_model_comparison": ["model"],
+    "smote_oversample": [],
 }
