@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from payrisk.jobs import deliveries, explore, models, sampling, warehouse
+from payrisk.jobs import deliveries, explore, models, sampling, streams, warehouse
 
 JOBS = {
     "ingest_payments": warehouse.ingest_payments,
@@ -86,6 +86,11 @@ JOBS = {
     "attribute_model_comparison": models.attribute_model_comparison,
     "transaction_model_comparison": models.transaction_model_comparison,
     "smote_oversample": models.smote_oversample,
+    "stream_payment_ingest": streams.stream_payment_ingest,
+    "stream_delivery_upsert": streams.stream_delivery_upsert,
+    "stream_client_totals": streams.stream_client_totals,
+    "risky_client_alerts": streams.risky_client_alerts,
+    "stream_monthly_defaults_by_type": streams.stream_monthly_defaults_by_type,
 }
 
 KEYS = {
@@ -168,4 +173,9 @@ KEYS = {
     "attribute_model_comparison": ["model"],
     "transaction_model_comparison": ["model"],
     "smote_oversample": [],
+    "stream_payment_ingest": ["transaction_id"],
+    "stream_delivery_upsert": ["transaction_id"],
+    "stream_client_totals": ["client_id"],
+    "risky_client_alerts": ["transaction_id"],
+    "stream_monthly_defaults_by_type": ["entity_type", "month_start"],
 }
