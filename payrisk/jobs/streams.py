@@ -20,18 +20,21 @@ def _stream_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.line_stream(spark, data_dir, "payments.parquet", schemas.PAYMENTS)
+    return S.line_stream(spark, data_dir, "payments*.parquet", schemas.PAYMENTS)
 
 
 def stream_payment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment lines ingested once per transaction into ``raw_payments``."""
+    """Payment lines ingested once per transaction into ``raw_payments``.
+
+    Every file of the folder named ``payments*.parquet`` is a delivery of lines.
+    """
     return S.ingest_stream(_payment_lines(spark, data_dir), _stream_warehouse(spark, data_dir))
 
 
 def stream_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed deliveries applied to the payments, highest delivery winning."""
     job = Job(spark, data_dir)
-    lines = S.line_stream(spark, data_dir, "payment_deliveries.parquet", schemas.DELIVERIES)
+    lines = S.line_stream(spark, data_dir, "payment_deliveries*.parquet", schemas.DELIVERIES)
     return S.delivery_upsert_stream(lines, job.payments(), _stream_warehouse(spark, data_dir))
 
 

@@ -35,7 +35,8 @@ BATCH = "batch_id"
 
 
 def line_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Lines of the Parquet file(s) called ``name`` in ``folder`` as a stream."""
+    """Lines of the Parquet files of ``folder`` whose names match the glob
+    ``name``, as a stream; files added later are read by later batches."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -38,7 +38,10 @@ def assert_matches(spark_df, sql: str, folder: str, key: list[str], ignore: tupl
     cols, expected = duckdb_rows(sql, folder)
     got = [r.asDict(recursive=True) for r in spark_df.collect()]
     assert sorted(spark_df.columns) == sorted(cols), (spark_df.columns, cols)
-    kf = lambda r: tuple(r[k] for k in key)
+
+    def kf(r):
+        return tuple(r[k] for k in key)
+
     exp = {kf(r): r for r in expected}
     act = {kf(r): r for r in got}
     assert len(exp) == len(expected), "oracle keys repeat"

@@ -29,7 +29,10 @@ def test_resolved_clients(spark, folder):
 
 def test_history_default_mode(spark, folder):
     rows = _by_id(wj.fct_payments(spark, folder), "transaction_id")
-    hist = lambda t: tuple(rows[t][c] for c in wj.FACT_COLUMNS[5:])
+
+    def hist(t):
+        return tuple(rows[t][c] for c in wj.FACT_COLUMNS[5:])
+
     for t in (1, 5, 7, 8, 9, 10, 11):
         assert hist(t) == (0.0, 0.0, 0, 0, 0)
     assert hist(2) == (100.0, 100.0, 1, 1, 0)
@@ -41,7 +44,10 @@ def test_history_default_mode(spark, folder):
 
 def test_history_as_written(spark, folder):
     rows = _by_id(wj.fct_payments_as_written(spark, folder), "transaction_id")
-    hist = lambda t: tuple(rows[t][c] for c in wj.FACT_COLUMNS[5:])
+
+    def hist(t):
+        return tuple(rows[t][c] for c in wj.FACT_COLUMNS[5:])
+
     for t in (1, 5, 7, 8, 9, 10, 11):
         assert hist(t) == (0.0, 0.0, 1, 0, 1)
     assert hist(2) == (100.0, 50.0, 2, 1, 2)
