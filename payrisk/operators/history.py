@@ -114,19 +114,30 @@ def assign_slices(df: DataFrame, plan: SlicePlan) -> DataFrame:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the cluster's checkpoint folder when one is set, so
+    that several branches read it instead of recomputing its shuffles; without
+    a checkpoint folder the branches recompute it."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def running_sums(
     df: DataFrame,
     key: str,
     order: list[str],
     sums: dict[str, Column],
     inclusive: bool = False,
+    hot: bool = True,
 ) -> DataFrame:
     """Add one column per entry of ``sums``: the running sum of that value over
     the key's rows, before the row (``inclusive=False``) or up to and including
     it, in ``order``.
 
-    ``df`` must carry ``_slice`` and ``_hot`` from :func:`assign_slices`.
-    Empty sums are 0 of the value's type.
+    ``df`` must carry ``_slice`` and ``_hot`` from :func:`assign_slices`;
+    ``hot`` tells whether any key was cut into slices (else the offset step is
+    skipped). Empty sums are 0 of the value's type.
     """
     names = list(sums)
     inc = {f"_inc_{n}": c for n, c in sums.items()}
@@ -135,8 +146,17 @@ def running_sums(
     w = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     local = base.withColumns({f"_loc_{n}": F.sum(f"_inc_{n}").over(w) for n in names})
 
+    def zero(n):
+        return F.lit(0).cast(base.schema[f"_inc_{n}"].dataType)
+
+    if not hot:
+        result = local.withColumns({n: F.coalesce(F.col(f"_loc_{n}"), zero(n)) for n in names})
+        return result.drop(*[f"_inc_{n}" for n in names], *[f"_loc_{n}" for n in names])
+
+    # the windowed rows feed both the slice totals and the final rows
+    local = materialize(local)
     totals = (
-        base.where(F.col(HOT))
+        local.where(F.col(HOT))
         .groupBy(key, SLICE)
         .agg(*[F.sum(f"_inc_{n}").alias(f"_tot_{n}") for n in names])
     )
@@ -148,10 +168,6 @@ def running_sums(
     ).where(F.col("_oslice") > 0)
     cond = local[key].eqNullSafe(offsets["_okey"]) & (local[SLICE] == offsets["_oslice"])
     out = local.join(F.broadcast(offsets), cond, "left").drop("_okey", "_oslice")
-
-    def zero(n):
-        return F.lit(0).cast(base.schema[f"_inc_{n}"].dataType)
-
     result = out.withColumns(
         {n: F.coalesce(F.col(f"_loc_{n}"), zero(n)) + F.coalesce(F.col(f"_off_{n}"), zero(n)) for n in names}
     )

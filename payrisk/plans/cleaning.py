@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions import epoch_to_ntz, nan_to_null
-from payrisk.operators.dedup import one_per_key, pick_per_key
+from payrisk.operators.dedup import pick_per_key
 from payrisk.operators.joins import lookup_join
 
 CLEAN_PAYMENT_COLUMNS = [
@@ -41,10 +41,13 @@ def normalize_payments(raw: DataFrame) -> DataFrame:
 def clean_payments(raw: DataFrame) -> DataFrame:
     """One row per transaction id.
 
-    Repeated ids are exact copies of the line, so keeping any one of them is
-    exact. Codes are kept as delivered (no trimming or case folding).
+    Repeated ids are exact copies of the whole line, so removing repeated
+    lines leaves one line per id. Grouping on the whole line is a hash
+    aggregation combined map-side, and every later branch that reads the
+    clean payments shares its one shuffle. Codes are kept as delivered (no
+    trimming or case folding).
     """
-    return one_per_key(normalize_payments(raw), "transaction_id")
+    return normalize_payments(raw).distinct()
 
 
 def resolve_clients(raw: DataFrame) -> DataFrame:

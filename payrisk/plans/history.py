@@ -71,7 +71,7 @@ def payment_history(payments: DataFrame, plan: SlicePlan | None = None) -> DataF
         "_s_dflt": F.col("_dflt").cast("long"),
         "_s_contracts": F.col("_new_contract").cast("long"),
     }
-    run = running_sums(ev, KEY, ORDER, sums, inclusive=False).where(F.col("_kind") == 0)
+    run = running_sums(ev, KEY, ORDER, sums, inclusive=False, hot=bool(plan.hot)).where(F.col("_kind") == 0)
     known = F.col(KEY).isNotNull()
 
     def known_or(c, zero):
@@ -112,16 +112,16 @@ def payment_history_as_written(payments: DataFrame, plan: SlicePlan | None = Non
         "_s_contracts": F.col("_new_contract").cast("long"),
     }
     known = F.col(KEY).isNotNull()
-    run1 = running_sums(ev, KEY, ORDER, first, inclusive=False)
+    run1 = running_sums(ev, KEY, ORDER, first, inclusive=False, hot=bool(plan.hot))
     run1 = run1.withColumn("_s_amt", F.when(known, F.col("_s_amt")).otherwise(F.lit(0).cast("decimal(38,8)")))
     second = {
         "_t_amt": F.when(row, F.col("_s_amt")).otherwise(F.lit(0).cast("decimal(38,8)")),
         "_t_pnull": F.when(row & known, F.col("_s_pnull")).otherwise(F.lit(0).cast("long")),
         "_k": row.cast("long"),
     }
-    run2 = running_sums(run1, KEY, ORDER, second, inclusive=True).where(row)
+    run2 = running_sums(run1, KEY, ORDER, second, inclusive=True, hot=bool(plan.hot)).where(row)
     k = F.col("_k")
-    pairs = F.when(known, F.lit(1) + k * (k - F.lit(1)) / F.lit(2)).otherwise(k).cast("long")
+    pairs = F.when(known, F.lit(1) + F.shiftright(k * (k - F.lit(1)), 1)).otherwise(k).cast("long")
     denom = pairs - F.col("_t_pnull")
     total = F.col("_t_amt")
     return run2.select(
