@@ -5,121 +5,121 @@ series and continued fractions) applied to one-row test results through
 vectorized pandas UDFs.
 """
 
-from __future__ import annotations
-
-import math
-
-import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10000
-
-
-def _gamma_q(a: float, x: float) -> float:
-    """Upper regularized incomplete gamma Q(a, x)."""
-    if x <= 0:
-        return 1.0
-    lg = math.lgamma(a)
-    if x < a + 1.0:
-        term = 1.0 / a
-        total = term
-        ap = a
-        for _ in range(_MAX_ITER):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
+
+def _build():
+    """The numeric helpers, built inside one function so that the UDFs that
+    use them are shipped to Python workers by value."""
+    import math
+
+    import numpy as np
+
+    _EPS = 1e-15
+    _TINY = 1e-300
+    _MAX_ITER = 10000
+
+    def _gamma_q(a: float, x: float) -> float:
+        """Upper regularized incomplete gamma Q(a, x)."""
+        if x <= 0:
+            return 1.0
+        lg = math.lgamma(a)
+        if x < a + 1.0:
+            term = 1.0 / a
+            total = term
+            ap = a
+            for _ in range(_MAX_ITER):
+                ap += 1.0
+                term *= x / ap
+                total += term
+                if abs(term) < abs(total) * _EPS:
+                    break
+            p = total * math.exp(-x + a * math.log(x) - lg)
+            return max(0.0, 1.0 - p)
+        b = x + 1.0 - a
+        c = 1.0 / _TINY
+        d = 1.0 / b
+        h = d
+        for i in range(1, _MAX_ITER):
+            an = -i * (i - a)
+            b += 2.0
+            d = an * d + b
+            d = _TINY if abs(d) < _TINY else d
+            c = b + an / c
+            c = _TINY if abs(c) < _TINY else c
+            d = 1.0 / d
+            delta = d * c
+            h *= delta
+            if abs(delta - 1.0) < _EPS:
                 break
-        p = total * math.exp(-x + a * math.log(x) - lg)
-        return max(0.0, 1.0 - p)
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - lg) * h
-
-
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
+        return math.exp(-x + a * math.log(x) - lg) * h
+
+    def _beta_cf(a: float, b: float, x: float) -> float:
+        qab, qap, qam = a + b, a + 1.0, a - 1.0
+        c, d = 1.0, 1.0 - qab * x / qap
         d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
         d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def _beta_i(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1.0 - x)
-    bt = math.exp(lbt)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return bt * _beta_cf(a, b, x) / a
-    return 1.0 - bt * _beta_cf(b, a, 1.0 - x) / b
-
-
-def chi2_sf(stat: float, dof: float) -> float:
-    """P(X > stat) for a chi-square variable with ``dof`` degrees of freedom."""
-    if stat is None or dof is None or math.isnan(stat):
-        return float("nan")
-    if dof <= 0:
-        return 1.0
-    return _gamma_q(dof / 2.0, stat / 2.0)
-
-
-def t_two_sided(t: float, dof: float) -> float:
-    """P(|T| > |t|) for a Student t variable with ``dof`` degrees of freedom."""
-    if t is None or dof is None or math.isnan(t) or dof <= 0:
-        return float("nan")
-    x = dof / (dof + t * t)
-    return _beta_i(dof / 2.0, 0.5, x)
-
-
-def _vectorize(fn):
-    def run(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = [fn(float(x), float(y)) if pd.notna(x) and pd.notna(y) else np.nan for x, y in zip(a, b)]
-        return pd.Series(out, dtype="float64")
-
-    return run
-
-
-chi2_sf_col = F.pandas_udf(_vectorize(chi2_sf), T.DoubleType())
-t_two_sided_col = F.pandas_udf(_vectorize(t_two_sided), T.DoubleType())
+        h = d
+        for m in range(1, _MAX_ITER):
+            m2 = 2 * m
+            aa = m * (b - m) * x / ((qam + m2) * (a + m2))
+            d = 1.0 + aa * d
+            d = _TINY if abs(d) < _TINY else d
+            c = 1.0 + aa / c
+            c = _TINY if abs(c) < _TINY else c
+            d = 1.0 / d
+            h *= d * c
+            aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
+            d = 1.0 + aa * d
+            d = _TINY if abs(d) < _TINY else d
+            c = 1.0 + aa / c
+            c = _TINY if abs(c) < _TINY else c
+            d = 1.0 / d
+            delta = d * c
+            h *= delta
+            if abs(delta - 1.0) < _EPS:
+                break
+        return h
+
+    def _beta_i(a: float, b: float, x: float) -> float:
+        """Regularized incomplete beta I_x(a, b)."""
+        if x <= 0:
+            return 0.0
+        if x >= 1:
+            return 1.0
+        lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1.0 - x)
+        bt = math.exp(lbt)
+        if x < (a + 1.0) / (a + b + 2.0):
+            return bt * _beta_cf(a, b, x) / a
+        return 1.0 - bt * _beta_cf(b, a, 1.0 - x) / b
+
+    def chi2_sf(stat: float, dof: float) -> float:
+        """P(X > stat) for a chi-square variable with ``dof`` degrees of freedom."""
+        if stat is None or dof is None or math.isnan(stat):
+            return float("nan")
+        if dof <= 0:
+            return 1.0
+        return _gamma_q(dof / 2.0, stat / 2.0)
+
+    def t_two_sided(t: float, dof: float) -> float:
+        """P(|T| > |t|) for a Student t variable with ``dof`` degrees of freedom."""
+        if t is None or dof is None or math.isnan(t) or dof <= 0:
+            return float("nan")
+        x = dof / (dof + t * t)
+        return _beta_i(dof / 2.0, 0.5, x)
+
+    def vectorize(fn):
+        def run(a: pd.Series, b: pd.Series) -> pd.Series:
+            out = [fn(float(x), float(y)) if pd.notna(x) and pd.notna(y) else np.nan for x, y in zip(a, b)]
+            return pd.Series(out, dtype="float64")
+
+        return run
+
+    return chi2_sf, t_two_sided, vectorize(chi2_sf), vectorize(t_two_sided)
+
+
+chi2_sf, t_two_sided, _chi2_vec, _t_vec = _build()
+chi2_sf_col = F.pandas_udf(_chi2_vec, T.DoubleType())
+t_two_sided_col = F.pandas_udf(_t_vec, T.DoubleType())
