@@ -138,6 +138,12 @@ def client_month_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.client_month_defaults(Job(spark, data_dir).payments())
 
 
+def contract_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default share and defaulted amount of every loan contract."""
+    job = Job(spark, data_dir)
+    return reports.contract_default_rates(job.payments(), job.clients())
+
+
 def client_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     return reports.client_history_rollup(payment_facts(payment_history(job.payments(), job.slices())))

@@ -47,6 +47,7 @@ JOBS = {
     "median_defaulted_by_type": explore.median_defaulted_by_type,
     "client_month_defaults": explore.client_month_defaults,
     "client_history_rollup": explore.client_history_rollup,
+    "contract_default_rates": explore.contract_default_rates,
     "chi_square_type_code": explore.chi_square_type_code,
     "t_test_age": explore.t_test_age,
     "attribute_correlation": explore.attribute_correlation,
@@ -134,6 +135,7 @@ KEYS = {
     "top_default_ages": ["rank"],
     "median_defaulted_by_type": ["entity_type"],
     "client_month_defaults": ["client_id", "month"],
+    "contract_default_rates": ["contract_id"],
     "chi_square_type_code": [],
     "t_test_age": [],
     "attribute_correlation": ["column_a", "column_b"],

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions import default_label, is_default, money, round_half_even
+from payrisk.operators.joins import lookup_join
 from payrisk.operators.quantiles import quantile_row
 from payrisk.plans.risk import TIERS
 
@@ -21,8 +22,6 @@ MAX_GRID_CELLS = 1_000_000
 def analysis_base(payments: DataFrame, clients: DataFrame, as_of_year: int) -> DataFrame:
     """Analysis rows without the history columns (cheaper when a report does
     not need them): clean payments of known clients with type, year and age."""
-    from payrisk.operators.joins import lookup_join
-
     attrs = clients.select(
         "client_id",
         "entity_type",
@@ -232,3 +231,27 @@ def client_history_rollup(history: DataFrame) -> DataFrame:
             F.max("num_defaults_before").alias("max_num_defaults_before"),
         )
     )
+
+
+def contract_default_rates(payments: DataFrame, clients: DataFrame) -> DataFrame:
+    """Repayments, defaults, default share and defaulted amount per loan
+    contract, with the contract's client and business type (NULL for unknown
+    clients). Defaults cluster in some contracts; this finds them. One
+    aggregation keyed by contract, then a lookup of the client's type."""
+    amt = F.col("payment_amt")
+    per = (
+        payments.where(F.col("contract_id").isNotNull())
+        .groupBy("contract_id")
+        .agg(
+            F.min("client_id").alias("client_id"),
+            F.count(F.lit(1)).alias("repayments"),
+            F.count_if(is_default()).alias("defaults"),
+            F.coalesce(F.sum(F.when(is_default() & amt.isNotNull(), money(amt))), F.lit(0).cast("decimal(38,8)"))
+            .cast("double")
+            .alias("defaulted_amount"),
+        )
+        .withColumn("default_rate", F.col("defaults").cast("double") / F.col("repayments").cast("double"))
+    )
+    return lookup_join(per, clients.select("client_id", "entity_type"), "client_id", "left").select(
+        "contract_id", "client_id", "entity_type", "repayments", "defaults", "default_rate", "defaulted_amount"
+    )
