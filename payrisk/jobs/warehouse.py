@@ -73,7 +73,8 @@ def dim_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_payments_w_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with its client's type and age; rebuilt as a table."""
     job = Job(spark, data_dir)
-    rows = cleaning.dim_payments_w_clients(cleaning.dim_payments(job.payments()), job.dim_clients())
+    hot = [k for k in job.slices().hot if k is not None]
+    rows = cleaning.dim_payments_w_clients(cleaning.dim_payments(job.payments()), job.dim_clients(), hot)
     return job.warehouse.replace_table(rows, "dim_payments_w_clients")
 
 
@@ -142,9 +143,10 @@ def publish_star_schema(wh: Warehouse, rules: DataFrame, as_of: dt.date, slice_r
     each after the relations it reads."""
     dim_cli = publish_dim_clients(wh, as_of)
     dim_pay = publish_dim_payments(wh)
-    wh.replace_table(cleaning.dim_payments_w_clients(dim_pay, dim_cli), "dim_payments_w_clients")
     payments = wh.table("raw_payments")
     plan = history_slices(payments, slice_rows)
+    hot = [k for k in plan.hot if k is not None]
+    wh.replace_table(cleaning.dim_payments_w_clients(dim_pay, dim_cli, hot), "dim_payments_w_clients")
     wh.replace_table(payment_facts(history.payment_history(payments, plan)), "fct_payments")
     wh.replace_table(risk.clients_risks(payments, dim_cli, rules), "fct_clients_risks")
 

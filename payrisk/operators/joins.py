@@ -3,14 +3,16 @@
 A side is broadcast only when the optimizer's size estimate of it is below a
 bound. For scans and aggregates of scans the estimate is the bytes read, an
 upper bound of the rows that reach the join, so the check is conservative.
-Above the bound the join is left to a shuffle join, where adaptive execution
-splits skewed partitions.
+Above the bound the join shuffles both sides on the key; rows of keys known to
+be hot instead join a broadcast of those few keys' rows, and adaptive
+execution still splits any other skewed partition.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -27,15 +29,27 @@ def lookup_join(
     on,
     how: str = "left",
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    hot_keys: list | None = None,
 ) -> DataFrame:
     """Attach dimension columns to fact rows.
 
     The dimension is broadcast when its estimated size is within
-    ``max_broadcast_bytes``; otherwise both sides are shuffled on the key.
+    ``max_broadcast_bytes``. Otherwise the rows of ``hot_keys`` (keys known to
+    hold very many fact rows; a short list) join a broadcast of just those
+    keys' dimension rows, and all other rows are shuffled on the key, so no
+    hot key lands in one shuffle partition.
     """
     if estimated_bytes(dim) <= max_broadcast_bytes:
-        dim = F.broadcast(dim)
-    return fact.join(dim, on, how)
+        return fact.join(F.broadcast(dim), on, how)
+    if not hot_keys or not isinstance(on, str) or how not in ("left", "inner", "left_semi", "left_anti"):
+        return fact.join(dim, on, how)
+    spark = fact.sparkSession
+    key_type = fact.schema[on].dataType
+    hot = spark.createDataFrame([(k,) for k in hot_keys], T.StructType([T.StructField(on, key_type)]))
+    is_hot = fact.join(F.broadcast(hot), on, "left_semi")
+    not_hot = fact.join(F.broadcast(hot), on, "left_anti")
+    hot_dim = dim.join(F.broadcast(hot), on, "left_semi")
+    return is_hot.join(F.broadcast(hot_dim), on, how).unionByName(not_hot.join(dim, on, how))
 
 
 def small_join(df: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from payrisk.operators.history import SlicePlan
 from payrisk.operators.joins import lookup_join
 from payrisk.plans.cleaning import as_of_year
-from payrisk.plans.history import payment_history
+from payrisk.plans.history import history_slices, payment_history
 from payrisk.sources.files import read_csv_by_name
 from payrisk.sources.schemas import ANALYSIS
 
@@ -29,6 +29,7 @@ def analysis_rows(
     ``payments`` are clean (one row per id) and ``clients`` resolved (one row
     per client). Payments of NULL or unknown clients drop out.
     """
+    plan = plan or history_slices(payments)
     hist = payment_history(payments, plan)
     year = as_of_year(as_of)
     attrs = clients.select(
@@ -37,7 +38,8 @@ def analysis_rows(
         "entity_year_established",
         (F.lit(year) - F.col("entity_year_established")).cast("int").alias("entity_age"),
     )
-    joined = lookup_join(hist, attrs, "client_id", "inner")
+    hot = [k for k in plan.hot if k is not None]
+    joined = lookup_join(hist, attrs, "client_id", "inner", hot_keys=hot)
     return joined.select(*[f.name for f in ANALYSIS.fields])
 
 

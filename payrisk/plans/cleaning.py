@@ -85,9 +85,13 @@ def dim_payments(payments: DataFrame) -> DataFrame:
     return payments.select("transaction_id", "contract_id", "client_id", "transaction_datetime", "payment_code")
 
 
-def dim_payments_w_clients(dim_pay: DataFrame, dim_cli: DataFrame) -> DataFrame:
-    """Each payment with its client's type and age; unknown clients keep NULLs."""
-    joined = lookup_join(dim_pay, dim_cli, "client_id", "left")
+def dim_payments_w_clients(dim_pay: DataFrame, dim_cli: DataFrame, hot_clients: list | None = None) -> DataFrame:
+    """Each payment with its client's type and age; unknown clients keep NULLs.
+
+    ``hot_clients`` (clients with very many payments) are joined by broadcast
+    when the client table is too large to broadcast whole.
+    """
+    joined = lookup_join(dim_pay, dim_cli, "client_id", "left", hot_keys=hot_clients)
     return joined.select(
         "transaction_id",
         "contract_id",

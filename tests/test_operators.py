@@ -180,3 +180,15 @@ def test_box_and_histogram(spark):
     h = spark.createDataFrame([(float(i),) for i in range(11)], "x double")
     counts = [r["count"] for r in stats.histogram(h, "x", 5).orderBy("bin").collect()]
     assert counts == [2, 2, 2, 2, 3]
+
+
+def test_hot_keys_join_like_a_plain_join(spark):
+    from payrisk.operators.joins import lookup_join
+
+    # made-up facts: key 0 is hot, one key is NULL, one has no dimension row
+    fact = spark.createDataFrame([(i % 5, i) for i in range(200)] + [(None, 999), (9, 1000)], "k long, v long")
+    dim = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c"), (7, "z")], "k long, name string")
+    for how in ("left", "inner"):
+        split = lookup_join(fact, dim, "k", how, max_broadcast_bytes=0, hot_keys=[0, 1])
+        plain = fact.join(dim, "k", how)
+        assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
