@@ -1,0 +1 @@
+"""Jobs: one function per query, taking (spark, folder of input tables)."""

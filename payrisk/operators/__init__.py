@@ -1,0 +1,2 @@
+"""Reusable Spark operators: skew-safe running sums, exact quantiles, hash-rank
+sampling, blocked nearest neighbours, size-checked joins and metrics."""

@@ -1,8 +1,8 @@
-"""Deduplication and resolution of repeated keys.
+"""Resolution of repeated keys.
 
-Both are aggregations, so Spark combines rows map-side before the shuffle and a
-key repeated on a third of all lines still reaches the reducer as one partial
-row per map task.
+An aggregation, so Spark combines rows map-side before the shuffle and a key
+repeated on a third of all lines still reaches the reducer as one partial row
+per map task.
 """
 
 from __future__ import annotations
@@ -11,11 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def one_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """One row per key, for inputs whose repeats of a key are exact copies."""
-    return df.dropDuplicates([key] if isinstance(key, str) else key)
-
-
 def pick_per_key(df: DataFrame, key: str, order: list[Column], columns: list[str]) -> DataFrame:
     """Keep, for each key, the row that sorts first by ``order`` (all ascending).
 

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payrisk.operators.persist import reuse
+
 SLICE = "_slice"
 HOT = "_hot"
 
@@ -114,15 +116,6 @@ def assign_slices(df: DataFrame, plan: SlicePlan) -> DataFrame:
     )
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the cluster's checkpoint folder when one is set, so
-    that several branches read it instead of recomputing its shuffles; without
-    a checkpoint folder the branches recompute it."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def running_sums(
     df: DataFrame,
     key: str,
@@ -154,7 +147,7 @@ def running_sums(
         return result.drop(*[f"_inc_{n}" for n in names], *[f"_loc_{n}" for n in names])
 
     # the windowed rows feed both the slice totals and the final rows
-    local = materialize(local)
+    local = reuse(local)
     totals = (
         local.where(F.col(HOT))
         .groupBy(key, SLICE)

@@ -21,6 +21,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payrisk.operators.persist import reuse
+
 DEFAULT_ACCURACY = 10000
 
 
@@ -43,7 +45,8 @@ def quantiles(
     """
     by = list(by or [])
     x = F.col(value).cast("double")
-    data = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    # read by the bracket, count and ranking passes
+    data = reuse(df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x")))
     delta = 3.0 / accuracy
     lo_p = [max(0.0, p - delta) for p in probs]
     hi_p = [min(1.0, p + delta) for p in probs]

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame plans of the payment-default domain."""

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions import is_default, is_paid, log1p_pos, mean_half_even, money, round_half_even
 from payrisk.operators.joins import lookup_join, small_join
+from payrisk.operators.persist import reuse
 from payrisk.operators.quantiles import approx_cuts, quantile_row
 
 TIERS = ["Low", "Medium", "High", "Critical"]
@@ -138,7 +139,7 @@ def clients_risks(payments: DataFrame, dim_cli: DataFrame, rules: DataFrame) ->
     Cuts c35, c75, c90 are the non-NULL scores at ascending rank ceil(p n);
     they form one row, broadcast to every client.
     """
-    scored = _risk_inputs(payments, dim_cli, rules)
+    scored = reuse(_risk_inputs(payments, dim_cli, rules))
     cuts = quantile_row(scored, "risk_score", CUT_PROBS, ["_c1", "_c2", "_c3"], method="discrete")
     out = scored.crossJoin(F.broadcast(cuts.drop("n")))
     return out.select(
@@ -154,7 +155,7 @@ def clients_risks_approx(payments: DataFrame, dim_cli: DataFrame, rules: DataFra
 
     One pass, rank error at most n / accuracy, for very many clients.
     """
-    scored = _risk_inputs(payments, dim_cli, rules)
+    scored = reuse(_risk_inputs(payments, dim_cli, rules))
     cuts = approx_cuts(scored, "risk_score", CUT_PROBS, ["cut_35", "cut_75", "cut_90"], accuracy)
     out = scored.crossJoin(F.broadcast(cuts))
     return out.select(
@@ -223,7 +224,7 @@ def risk_profiles(
         F.col("in_risky_age"),
         F.col("risky_business_types"),
     )
-    scored = t.withColumn("risk_score", score).withColumn("log_risk_score", log1p_pos(F.col("risk_score")))
+    scored = reuse(t.withColumn("risk_score", score).withColumn("log_risk_score", log1p_pos(F.col("risk_score"))))
     cuts = quantile_row(scored, "log_risk_score", CUT_PROBS, ["_q1", "_q2", "_q3"], method="linear")
     out = scored.crossJoin(F.broadcast(cuts.drop("n")))
     level = tier(F.col("log_risk_score"), F.col("_q1"), F.col("_q2"), F.col("_q3"), floor=F.lit(0.0))

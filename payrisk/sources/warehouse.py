@@ -119,7 +119,3 @@ class Warehouse:
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
-
-    def kind(self, table: str) -> str:
-        row = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Type'").collect()
-        return "view" if row and row[0]["data_type"].upper() == "VIEW" else "table"

@@ -1,0 +1 @@
+"""Structured Streaming queries over arriving payment lines and deliveries."""
