@@ -205,7 +205,7 @@ def predict_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- searches -------------------------------------------------------------------------------
 
 
-def _search_frame(spark, results, fields):
+def _search_rows(results, fields):
     best = M.best_of(results)
     rows = [tuple(getattr(c, f) for f in fields) + (float(s), c is best) for c, s in results]
     return rows
@@ -216,7 +216,7 @@ def grid_search_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     results = M.search(M.knn_grid(), data.folds(10), 10)
     fields = ["n_neighbors", "weights", "metric"]
     return spark.createDataFrame(
-        _search_frame(spark, results, fields),
+        _search_rows(results, fields),
         "n_neighbors int, weights string, metric string, mean_f1 double, is_best boolean",
     )
 
@@ -233,25 +233,25 @@ BOOST_SCHEMA = "n_estimators int, learning_rate double, max_depth int, mean_f1 d
 def grid_search_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TransactionData(Job(spark, data_dir))
     results = M.search(M.forest_grid(), data.folds(5), 5)
-    return spark.createDataFrame(_search_frame(spark, results, FOREST_FIELDS), FOREST_SCHEMA)
+    return spark.createDataFrame(_search_rows(results, FOREST_FIELDS), FOREST_SCHEMA)
 
 
 def grid_search_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TransactionData(Job(spark, data_dir))
     results = M.search(M.boosting_grid(), data.folds(10), 10)
-    return spark.createDataFrame(_search_frame(spark, results, BOOST_FIELDS), BOOST_SCHEMA)
+    return spark.createDataFrame(_search_rows(results, BOOST_FIELDS), BOOST_SCHEMA)
 
 
 def random_search_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     data = AttributeData(Job(spark, data_dir))
     results = M.search(M.draw(M.forest_grid(), 10), data.folds(10), 10)
-    return spark.createDataFrame(_search_frame(spark, results, FOREST_FIELDS), FOREST_SCHEMA)
+    return spark.createDataFrame(_search_rows(results, FOREST_FIELDS), FOREST_SCHEMA)
 
 
 def random_search_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     data = AttributeData(Job(spark, data_dir))
     results = M.search(M.draw(M.boosting_grid((3, 5, 7, 10)), 10), data.folds(5), 5)
-    return spark.createDataFrame(_search_frame(spark, results, BOOST_FIELDS), BOOST_SCHEMA)
+    return spark.createDataFrame(_search_rows(results, BOOST_FIELDS), BOOST_SCHEMA)
 
 
 # -- comparisons --------------------------------------------------------------------------------

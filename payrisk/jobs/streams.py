@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.jobs.common import Job
+from payrisk.jobs.deliveries import bucket_count
 from payrisk.plans import risk
 from payrisk.sources import schemas
 from payrisk.sources.warehouse import Warehouse, database_for
@@ -39,8 +40,15 @@ def stream_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Client lifetime totals kept current as payment lines stream in."""
-    return S.client_totals_stream(_payment_lines(spark, data_dir), _stream_warehouse(spark, data_dir))
+    """Client lifetime totals kept current as payment lines stream in.
+
+    The client bucket count follows the size of the lines present when the
+    table is first created.
+    """
+    present = spark.read.schema(schemas.PAYMENTS).option("pathGlobFilter", "payments*.parquet").parquet(data_dir).count()
+    return S.client_totals_stream(
+        _payment_lines(spark, data_dir), _stream_warehouse(spark, data_dir), buckets=bucket_count(present)
+    )
 
 
 def risky_client_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,11 +124,18 @@ def client_totals_stream(lines: DataFrame, wh: Warehouse, buckets: int = 64, tab
     New lines (first copy of each id, by the state store) are kept per batch;
     after each batch the totals of the client buckets it touched are
     recomputed from the kept lines and written over those buckets only.
+    ``buckets`` applies when the table is first created; the count is kept
+    with the table so that later runs use the same buckets.
     """
     wh.ensure()
     lines_path = wh.path(f"{table}_lines")
     totals_path = wh.path(table)
     spark = wh.spark
+    layout = wh.path(f"{table}_layout")
+    if wh._fs_exists(f"{layout}/_SUCCESS"):
+        buckets = int(spark.read.parquet(layout).first()["buckets"])
+    else:
+        spark.range(1).select(F.lit(int(buckets)).alias("buckets")).write.mode("overwrite").parquet(layout)
     unique = clean_lines(lines).dropDuplicates(["transaction_id"])
 
     def write(batch: DataFrame, batch_id: int):
