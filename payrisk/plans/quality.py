@@ -31,10 +31,9 @@ def validate_payments(raw: DataFrame, clients_raw: DataFrame) -> tuple[DataFrame
     reason (``transaction_id``, ``copies``, sorted ``reasons``); ``passed``
     has one line for every other transaction id.
     """
-    per_id = raw.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c, ignorenulls=False).alias(c) for c in PAYMENT_COLUMNS if c != "transaction_id"],
-    )
+    # repeats of an id are exact copies of the whole line, so grouping on the
+    # whole line gives one group per id (a hash aggregation, NaN equal to NaN)
+    per_id = raw.groupBy(*PAYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     known = clients_raw.select("client_id").distinct().withColumn("_known", F.lit(True))
     checked = lookup_join(per_id, known, "client_id", "left")
     amt = F.col("payment_amt")
