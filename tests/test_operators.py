@@ -192,3 +192,22 @@ def test_hot_keys_join_like_a_plain_join(spark):
         split = lookup_join(fact, dim, "k", how, max_broadcast_bytes=0, hot_keys=[0, 1])
         plain = fact.join(dim, "k", how)
         assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_density_matches_direct_sum(spark):
+    # random ages with repeats, generated for the test
+    rng = np.random.default_rng(7)
+    ages = rng.integers(5, 40, size=300).astype(float)
+    df = spark.createDataFrame([(float(a),) for a in ages], "x double")
+    got = {r["point"]: (r["x"], r["value"]) for r in stats.density_curve(df, "x", 30).collect()}
+    n, s = len(ages), ages.std(ddof=1)
+    h = s * n ** (-0.2)
+    lo, hi = ages.min(), ages.max()
+    w = (hi - lo) / 30
+    assert sorted(got) == list(range(200))
+    for j in (0, 17, 99, 150, 199):
+        x = lo + j * (hi - lo) / 199
+        z = (x - ages) / h
+        want = w / h * np.sum(np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi))
+        assert got[j][0] == pytest.approx(x)
+        assert got[j][1] == pytest.approx(want, rel=1e-9)
