@@ -136,6 +136,7 @@ KEYS = {
     "median_defaulted_by_type": ["entity_type"],
     "client_month_defaults": ["client_id", "month"],
     "contract_default_rates": ["contract_id"],
+    "client_history_rollup": ["client_id"],
     "chi_square_type_code": [],
     "t_test_age": [],
     "attribute_correlation": ["column_a", "column_b"],

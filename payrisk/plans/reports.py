@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions import default_label, is_default, money, round_half_even
+from payrisk.functions import default_label, is_default, mean_half_even, money, round_half_even
 from payrisk.operators.joins import lookup_join
 from payrisk.operators.quantiles import quantile_row
 from payrisk.plans.risk import TIERS
@@ -225,7 +225,9 @@ def client_history_rollup(history: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("transactions"),
             round_half_even(F.sum(money("total_amount_paid_before")), 2).alias("total_amount_paid"),
-            round_half_even(F.avg(money("avg_amount_per_transaction_before")), 2).alias("avg_amount_per_transaction"),
+            mean_half_even(F.sum(money("avg_amount_per_transaction_before")), F.count("avg_amount_per_transaction_before"), 2).alias(
+                "avg_amount_per_transaction"
+            ),
             F.sum("num_payments_before").alias("payment_frequency"),
             F.sum("num_contracts_before").alias("num_contracts_before"),
             F.max("num_defaults_before").alias("max_num_defaults_before"),
