@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.operators.persist import reuse
 
 SLICE = "_slice"
 HOT = "_hot"
@@ -146,10 +145,10 @@ def running_sums(
         result = local.withColumns({n: F.coalesce(F.col(f"_loc_{n}"), zero(n)) for n in names})
         return result.drop(*[f"_inc_{n}" for n in names], *[f"_loc_{n}" for n in names])
 
-    # the windowed rows feed both the slice totals and the final rows
-    local = reuse(local)
+    # slice totals come from the rows before the window; the shuffles below
+    # them (deduplication, first-contract events) are shared with the window
     totals = (
-        local.where(F.col(HOT))
+        base.where(F.col(HOT))
         .groupBy(key, SLICE)
         .agg(*[F.sum(f"_inc_{n}").alias(f"_tot_{n}") for n in names])
     )
