@@ -189,25 +189,22 @@ def analysis(job: Job) -> DataFrame:
     return analysis_rows(job.payments(), job.clients(), job.as_of, job.slices())
 
 
-def analysis_csv_path(job: Job) -> str:
-    return f"{job.warehouse.location}/analysis_csv"
+def store_analysis(job: Job) -> str:
+    """Write the analysis rows as a new version of the CSV folder; returns its path."""
+    path = job.warehouse.ensure().new_version("analysis_csv")
+    write_analysis_csv(analysis(job), path)
+    return path
 
 
 def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the analysis rows and write them as a CSV folder."""
-    job = Job(spark, data_dir)
-    rows = analysis(job)
-    job.warehouse.ensure()
-    write_analysis_csv(rows, analysis_csv_path(job))
-    return rows
+    """Build the analysis rows, write them as a CSV folder and return the stored rows."""
+    return read_analysis_csv(spark, store_analysis(Job(spark, data_dir)))
 
 
 def read_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the analysis CSV folder, then read it back by header name."""
+    """Read the stored analysis CSV folder by header name; it is built first if there is none."""
     job = Job(spark, data_dir)
-    job.warehouse.ensure()
-    write_analysis_csv(analysis(job), analysis_csv_path(job))
-    return read_analysis_csv(spark, analysis_csv_path(job))
+    return read_analysis_csv(spark, job.warehouse.current_version("analysis_csv") or store_analysis(job))
 
 
 # -- risk profile --------------------------------------------------------------------------

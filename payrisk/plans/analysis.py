@@ -55,12 +55,12 @@ def _csv_options(writer_or_reader):
 
 
 def write_analysis_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows as a CSV folder with a header, replacing earlier output.
+    """Write the rows as a new CSV folder with a header.
 
     Values keep their spaces; doubles are written in a form that reads back
     to the same double.
     """
-    _csv_options(rows.write.mode("overwrite")).csv(path)
+    _csv_options(rows.write).csv(path)
 
 
 def read_analysis_csv(spark: SparkSession, path: str) -> DataFrame:

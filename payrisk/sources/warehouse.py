@@ -1,11 +1,11 @@
 """Catalog tables and views of the payment warehouse.
 
-Tables are Parquet folders at ``<root>/<database>.db/<table>`` registered in
-the session catalog. A table counts as present when the catalog knows it or
-when its folder holds a committed write (Spark's ``_SUCCESS`` marker), so a
-new session, or a restart after a stop part-way through a write, sees exactly
-the tables that were completely written. Rebuilt tables are overwritten by
-Spark's own writer; nothing else is deleted.
+Every write of a table makes a new version, a Parquet folder of its own below
+``<root>/<database>.db/<table>``. The table is its newest version that holds a
+committed write (Spark's ``_SUCCESS`` marker), registered in the session
+catalog. Writers never touch each other's files: jobs that run at once, or stop
+part-way, leave a complete table, and running readers keep the version they
+began with. Earlier versions stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -13,13 +13,15 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "payment_dw"
 # Version of the stored table layout; a new layout gets new databases instead
 # of reading tables loaded in an older one.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
 def database_for(source: str, prefix: str = DEFAULT_DATABASE) -> str:
@@ -28,7 +30,8 @@ def database_for(source: str, prefix: str = DEFAULT_DATABASE) -> str:
     Loads are skipped when a table already exists, so two different sources
     must never share a database.
     """
-    digest = hashlib.md5(os.path.abspath(source).encode("utf-8")).hexdigest()[:10]
+    place = source if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", source) else os.path.abspath(source)
+    digest = hashlib.md5(place.encode("utf-8")).hexdigest()[:10]
     return f"{prefix}_v{LAYOUT_VERSION}_{digest}"
 
 
@@ -68,14 +71,26 @@ class Warehouse:
     def committed(self, table: str) -> bool:
         return self._fs_exists(f"{self.path(table)}/_SUCCESS")
 
+    def new_version(self, table: str) -> str:
+        """A folder for one more version of ``table``, named to sort after the earlier ones."""
+        return f"{self.path(table)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def current_version(self, table: str) -> str | None:
+        """Folder of the newest completely written version."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/v*/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return max((str(s.getPath().getParent()) for s in fs.globStatus(pattern) or []), default=None)
+
     def _register(self, table: str) -> None:
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} USING parquet LOCATION '{self.path(table)}'")
+        place = self.current_version(table)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} USING parquet LOCATION '{place}'")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{place}'")
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
     def exists(self, table: str) -> bool:
         if self.spark.catalog.tableExists(self.name(table)):
             return True
-        if self.committed(table):
+        if self.current_version(table):
             self.ensure()
             self._register(table)
             return True
@@ -86,19 +101,19 @@ class Warehouse:
         """Store ``df`` as ``table`` unless a complete table is already there.
 
         Returns True when this call loaded it. A write interrupted before its
-        commit leaves no ``_SUCCESS`` marker, so the next call loads again.
+        commit is no version of the table, so the next call loads again.
         """
         self.ensure()
         if self.exists(table):
             return False
-        df.write.mode("overwrite").parquet(self.path(table))
+        df.write.parquet(self.new_version(table))
         self._register(table)
         return True
 
     def replace_table(self, df: DataFrame, table: str) -> DataFrame:
         """Rebuild ``table`` with the rows of ``df`` and return the stored rows."""
         self.ensure()
-        df.write.mode("overwrite").parquet(self.path(table))
+        df.write.parquet(self.new_version(table))
         self._register(table)
         return self.table(table)
 
