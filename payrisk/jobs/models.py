@@ -353,9 +353,8 @@ def smote_oversample(spark: SparkSession, data_dir: str, neighbours: int = 5) ->
     counts = nb.groupBy("qid").agg(F.count(F.lit(1)).alias("_k"))
     ranked = sampling.hash_rank(rows, "transaction_id", SEED, "smote", rows=m)
     copies = F.lit(extra // m) + F.when(F.col(sampling.RANK) <= F.lit(extra % m), F.lit(1)).otherwise(F.lit(0))
-    seeds = ranked.select(
-        F.col("transaction_id").alias("qid"), F.col("features").alias("a"), F.explode(F.sequence(F.lit(1), copies)).alias("copy")
-    ).where(F.col("copy") >= 1)
+    numbers = F.transform(F.array_repeat(F.lit(1), copies.cast("int")), lambda _, i: i + 1)
+    seeds = ranked.select(F.col("transaction_id").alias("qid"), F.col("features").alias("a"), F.explode(numbers).alias("copy"))
     seeds = seeds.join(counts, "qid").withColumn(
         "j", (F.pmod(F.xxhash64(F.lit(SEED), F.lit("neighbour"), "qid", "copy"), F.col("_k")) + 1).cast("int")
     )
