@@ -14,6 +14,7 @@ r AS (
         CASE WHEN g.payment_amt IS NULL THEN 'null_payment_amt' END,
         CASE WHEN isnan(g.payment_amt) THEN 'nan_payment_amt' END,
         CASE WHEN NOT isnan(g.payment_amt) AND g.payment_amt < 0 THEN 'negative_payment_amt' END,
+        CASE WHEN g.payment_code IS NULL THEN 'null_payment_code' END,
         CASE WHEN g.payment_code IS NOT NULL AND g.payment_code NOT IN ('PAYMENT', 'DEFAULT') THEN 'bad_payment_code' END,
         CASE WHEN g.client_id IS NOT NULL AND k.client_id IS NULL THEN 'unknown_client' END], lambda x: x IS NOT NULL)) AS reasons
     FROM g LEFT JOIN k ON g.client_id = k.client_id)

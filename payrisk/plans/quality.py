@@ -46,6 +46,7 @@ def validate_payments(raw: DataFrame, clients_raw: DataFrame) -> tuple[DataFrame
         ("null_payment_amt", amt.isNull()),
         ("nan_payment_amt", F.isnan(amt)),
         ("negative_payment_amt", ~F.isnan(amt) & (amt < 0)),
+        ("null_payment_code", code.isNull()),
         ("bad_payment_code", code.isNotNull() & ~code.isin(PAYMENT_CODE, DEFAULT_CODE)),
         ("unknown_client", F.col("client_id").isNotNull() & F.col("_known").isNull()),
     )

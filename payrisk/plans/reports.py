@@ -2,7 +2,7 @@
 
 All reports are grouped aggregations (partial aggregation before the
 shuffle). Zero-filled grids join counts onto the product of the observed
-values of two low-cardinality columns, whose sizes are checked first.
+values of two columns, both taken from the counts.
 """
 
 from __future__ import annotations
@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from payrisk.functions import default_label, is_default, mean_half_even, money, round_half_even
 from payrisk.operators.joins import lookup_join
+from payrisk.operators.persist import reuse
 from payrisk.operators.quantiles import quantile_row
 from payrisk.plans.risk import TIERS
 
-# Largest grid of two observed value sets that a zero-filled report builds.
-MAX_GRID_CELLS = 1_000_000
-
 
 def analysis_base(payments: DataFrame, clients: DataFrame, as_of_year: int) -> DataFrame:
     """Analysis rows without the history columns (cheaper when a report does
@@ -31,12 +29,15 @@ def analysis_base(payments: DataFrame, clients: DataFrame, as_of_year: int) -> D
     return lookup_join(payments, attrs, "client_id", "inner")
 
 
-def _grid(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Product of two small value sets, after checking its size."""
-    na, nb = a.count(), b.count()
-    if na * nb > MAX_GRID_CELLS:
-        raise ValueError(f"grid of {na} x {nb} values exceeds {MAX_GRID_CELLS}")
-    return F.broadcast(a).crossJoin(F.broadcast(b))
+def _zero_filled(counts: DataFrame, a: str, b: str, value: str) -> DataFrame:
+    """Counts over every pair of the observed values of ``a`` and ``b``, 0 where there is none.
+
+    The result has a row for each pair, so the product of the two value sets is
+    no larger than what is returned. The counts are computed once.
+    """
+    counts = reuse(counts)
+    grid = counts.select(a).distinct().crossJoin(counts.select(b).distinct())
+    return grid.join(counts, [a, b], "left").select(a, b, F.coalesce(value, F.lit(0)).cast("long").alias(value))
 
 
 def describe(values: DataFrame, column: str) -> DataFrame:
@@ -124,10 +125,7 @@ def type_by_code_crosstab(rows: DataFrame) -> DataFrame:
     """Transactions per (type, code) over the full product of observed values."""
     both = rows.where(F.col("entity_type").isNotNull() & F.col("payment_code").isNotNull())
     counts = both.groupBy("entity_type", "payment_code").agg(F.count(F.lit(1)).alias("transactions"))
-    grid = _grid(counts.select("entity_type").distinct(), counts.select("payment_code").distinct())
-    return grid.join(counts, ["entity_type", "payment_code"], "left").select(
-        "entity_type", "payment_code", F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions")
-    )
+    return _zero_filled(counts, "entity_type", "payment_code", "transactions")
 
 
 def clients_per_type(rows: DataFrame) -> DataFrame:
@@ -158,8 +156,25 @@ def default_rate_by(rows: DataFrame, keys: list[str]) -> DataFrame:
     return agg.withColumn("default_rate", F.col("defaults").cast("double") / F.col("transactions").cast("double"))
 
 
+def distinct_names(names: list[str], taken: list[str]) -> list[str]:
+    """Column names that stay apart when case is ignored: a later equal one gets a number."""
+    used, out = {t.lower() for t in taken}, []
+    for name in names:
+        n, new = 1, name
+        while new.lower() in used:
+            n += 1
+            new = f"{name} ({n})"
+        used.add(new.lower())
+        out.append(new)
+    return out
+
+
 def default_rate_pivot(rows: DataFrame) -> DataFrame:
-    """Default rate with one row per age and one column per type."""
+    """Default rate with one row per age and one column per type.
+
+    Types that differ only in case have columns of their own; the later ones,
+    in code point order, carry a number after their name.
+    """
     sel = rows.where(F.col("entity_type").isNotNull() & F.col("entity_age").isNotNull())
     types = sorted(r[0] for r in sel.select("entity_type").distinct().collect())
     return (
@@ -167,6 +182,7 @@ def default_rate_pivot(rows: DataFrame) -> DataFrame:
         .groupBy("entity_age")
         .pivot("entity_type", types)
         .agg(F.avg("_label"))
+        .toDF("entity_age", *distinct_names(types, ["entity_age"]))
     )
 
 
@@ -176,10 +192,7 @@ def monthly_defaults_by_type(rows: DataFrame) -> DataFrame:
     d = rows.where(is_default() & F.col("entity_type").isNotNull() & F.col("transaction_datetime").isNotNull())
     d = d.withColumn("month", F.month("transaction_datetime"))
     counts = d.groupBy("entity_type", "month").agg(F.count(F.lit(1)).alias("defaults"))
-    grid = _grid(counts.select("entity_type").distinct(), counts.select("month").distinct())
-    return grid.join(counts, ["entity_type", "month"], "left").select(
-        "entity_type", "month", F.coalesce("defaults", F.lit(0)).cast("long").alias("defaults")
-    )
+    return _zero_filled(counts, "entity_type", "month", "defaults")
 
 
 def top_default_ages(rate_by_age: DataFrame, k: int = 5) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions import is_default, is_paid, log1p_pos, mean_half_even, money, round_half_even
-from payrisk.operators.joins import lookup_join, small_join
+from payrisk.operators.joins import lookup_join
 from payrisk.operators.persist import reuse
 from payrisk.operators.quantiles import approx_cuts, quantile_row
 
@@ -33,7 +33,6 @@ CUT_PROBS = [0.35, 0.75, 0.90]
 # Offsets of the three log terms of the score: 8 for the paid total, 10 for
 # the mean paid amount and 20 for the defaulted total.
 SCORE_OFFSET = 8.0 + 10.0 + 20.0
-RULE_COUNT_BOUND = 10_000
 
 TOTAL_COLUMNS = [
     "total_amount_paid",
@@ -74,12 +73,12 @@ def client_totals(payments: DataFrame, extra_aggs: list[Column] | None = None) -
     first, so a client with a third of all lines is never one task's input.
     """
     agg = payments.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(*total_aggregates(), *(extra_aggs or []))
-    mean = F.try_divide(F.col("_paid_sum"), F.col("_paid_n").cast("decimal(20,0)"))
+    mean = F.try_divide(F.col("_paid_sum").cast("double"), F.col("_paid_n").cast("double"))
     extra = [c for c in agg.columns if c not in {"client_id", "_paid_sum", "_paid_n", "_dflt_sum"} and c not in TOTAL_COLUMNS]
     return agg.select(
         "client_id",
         F.col("_paid_sum").cast("double").alias("total_amount_paid"),
-        mean.cast("double").alias("avg_amount_per_transaction"),
+        mean.alias("avg_amount_per_transaction"),
         "num_payments",
         "num_contracts",
         "num_defaults",
@@ -117,7 +116,7 @@ def _risk_inputs(payments: DataFrame, dim_cli: DataFrame, rules: DataFrame) -> D
     months = F.collect_set(F.month("transaction_datetime")).alias("_months")
     totals = client_totals(payments, extra_aggs=[months])
     with_client = lookup_join(totals, dim_cli.select("client_id", "entity_type", "entity_age"), "client_id", "left")
-    with_rule = small_join(with_client, rules, "entity_type", "left", max_rows=RULE_COUNT_BOUND)
+    with_rule = lookup_join(with_client, rules, "entity_type", "left")
     month_flag = F.coalesce(F.arrays_overlap("_months", "risky_months"), F.lit(False)).cast("int")
     age_flag = F.coalesce(F.array_contains("risky_ages", F.col("entity_age")), F.lit(False)).cast("int")
     weight = F.coalesce(F.col("type_weight"), F.lit(0))
@@ -194,8 +193,8 @@ def risk_profiles(
         )
     )
     known = lookup_join(agg, dim_cli.select("client_id", "entity_type", "entity_age"), "client_id", "inner")
-    with_rule = small_join(
-        known, rules.withColumn("_has_rule", F.lit(True)), "entity_type", "left", max_rows=RULE_COUNT_BOUND
+    with_rule = lookup_join(
+        known, rules.withColumn("_has_rule", F.lit(True)), "entity_type", "left"
     )
     has_rule = F.coalesce(F.col("_has_rule"), F.lit(False))
     month_flag = F.when(has_rule, F.array_contains("risky_months", F.lit(run_month)).cast("int"))

@@ -203,6 +203,8 @@ def histogram(values: DataFrame, value: str, bins: int, by: list[str] | None = N
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
     b = F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")).cast("int") + F.lit(1)
+    # the quotient can round across an edge; the listed edges decide
+    b = b - (F.col("_x") < F.col("_lo") + (b - 1) * F.col("_w")).cast("int") + (F.col("_x") >= F.col("_lo") + b * F.col("_w")).cast("int")
     b = F.least(F.greatest(b, F.lit(1)), F.lit(bins))
     joined = v.join(F.broadcast(rng), by) if by else v.crossJoin(F.broadcast(rng))
     counts = joined.groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
@@ -223,9 +225,8 @@ def density_curve(values: DataFrame, value: str, bins: int, points: int = 200, b
     Bandwidth h = s n^(-1/5) (Scott); the curve is evaluated at ``points``
     evenly spaced positions from the minimum to the maximum and multiplied by
     the histogram bin width. Values are first counted per distinct value;
-    each distinct value then adds to the positions within 9 h of it (beyond
-    that a standard normal density is below 1e-17 of its peak), so no value
-    is paired with every position.
+    each distinct value then adds to the positions within 39 h of it. Further
+    away a normal density is 0 in double precision, so nothing is left out.
     """
     by = list(by or [])
     v = values.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
@@ -247,7 +248,7 @@ def density_curve(values: DataFrame, value: str, bins: int, points: int = 200, b
     )
     distinct = v.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
     joined = distinct.join(F.broadcast(summ), by) if by else distinct.crossJoin(F.broadcast(summ))
-    reach = F.lit(9.0) * F.col("_h")
+    reach = F.lit(39.0) * F.col("_h")
     first = F.greatest(F.lit(0), F.ceil((F.col("_x") - reach - F.col("_mn")) / F.col("_step")).cast("int"))
     last = F.least(F.lit(points - 1), F.floor((F.col("_x") + reach - F.col("_mn")) / F.col("_step")).cast("int"))
     near = joined.where(first <= last).withColumn("point", F.explode(F.sequence(first, last)))
