@@ -1,8 +1,7 @@
 """Tail probabilities of the chi-square and Student t distributions.
 
-Small numeric helpers (regularized incomplete gamma and beta functions by
-series and continued fractions) applied to one-row test results through
-vectorized pandas UDFs.
+The densities are integrated numerically from the test statistic outwards.
+The helpers are applied to one-row test results through vectorized pandas UDFs.
 """
 
 import pandas as pd
@@ -17,98 +16,51 @@ def _build():
 
     import numpy as np
 
-    _EPS = 1e-15
-    _TINY = 1e-300
-    _MAX_ITER = 10000
-
-    def _gamma_q(a: float, x: float) -> float:
-        """Upper regularized incomplete gamma Q(a, x)."""
-        if x <= 0:
-            return 1.0
-        lg = math.lgamma(a)
-        if x < a + 1.0:
-            term = 1.0 / a
-            total = term
-            ap = a
-            for _ in range(_MAX_ITER):
-                ap += 1.0
-                term *= x / ap
-                total += term
-                if abs(term) < abs(total) * _EPS:
-                    break
-            p = total * math.exp(-x + a * math.log(x) - lg)
-            return max(0.0, 1.0 - p)
-        b = x + 1.0 - a
-        c = 1.0 / _TINY
-        d = 1.0 / b
-        h = d
-        for i in range(1, _MAX_ITER):
-            an = -i * (i - a)
-            b += 2.0
-            d = an * d + b
-            d = _TINY if abs(d) < _TINY else d
-            c = b + an / c
-            c = _TINY if abs(c) < _TINY else c
-            d = 1.0 / d
-            delta = d * c
-            h *= delta
-            if abs(delta - 1.0) < _EPS:
-                break
-        return math.exp(-x + a * math.log(x) - lg) * h
-
-    def _beta_cf(a: float, b: float, x: float) -> float:
-        qab, qap, qam = a + b, a + 1.0, a - 1.0
-        c, d = 1.0, 1.0 - qab * x / qap
-        d = _TINY if abs(d) < _TINY else d
-        d = 1.0 / d
-        h = d
-        for m in range(1, _MAX_ITER):
-            m2 = 2 * m
-            aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-            d = 1.0 + aa * d
-            d = _TINY if abs(d) < _TINY else d
-            c = 1.0 + aa / c
-            c = _TINY if abs(c) < _TINY else c
-            d = 1.0 / d
-            h *= d * c
-            aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-            d = 1.0 + aa * d
-            d = _TINY if abs(d) < _TINY else d
-            c = 1.0 + aa / c
-            c = _TINY if abs(c) < _TINY else c
-            d = 1.0 / d
-            delta = d * c
-            h *= delta
-            if abs(delta - 1.0) < _EPS:
+    nodes, weights = np.polynomial.legendre.leggauss(24)
+
+    def area(log_density, start: float, end: float, width: float) -> float:
+        """Integral from ``start`` to ``end`` of a density that falls all the way, as a share of its value at ``start``.
+
+        The panels double in width, so they are fine where the density is high.
+        """
+        peak, total, way = log_density(np.array([start]))[0], 0.0, 1.0 if end > start else -1.0
+        while start != end:
+            stop = start + way * width
+            stop = min(stop, end) if way > 0 else max(stop, end)
+            half = (stop - start) / 2
+            part = abs(half) * float(weights @ np.exp(log_density(start + half + half * nodes) - peak))
+            total += part
+            if part <= total * 1e-17:
                 break
-        return h
-
-    def _beta_i(a: float, b: float, x: float) -> float:
-        """Regularized incomplete beta I_x(a, b)."""
-        if x <= 0:
-            return 0.0
-        if x >= 1:
-            return 1.0
-        lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1.0 - x)
-        bt = math.exp(lbt)
-        if x < (a + 1.0) / (a + b + 2.0):
-            return bt * _beta_cf(a, b, x) / a
-        return 1.0 - bt * _beta_cf(b, a, 1.0 - x) / b
+            start, width = stop, 2 * width
+        return total
 
     def chi2_sf(stat: float, dof: float) -> float:
         """P(X > stat) for a chi-square variable with ``dof`` degrees of freedom."""
         if stat is None or dof is None or math.isnan(stat):
             return float("nan")
-        if dof <= 0:
+        if dof <= 0 or stat <= 0:
             return 1.0
-        return _gamma_q(dof / 2.0, stat / 2.0)
+        shape, x = dof / 2.0, stat / 2.0
+        # in u = log x the density is smooth for every shape and has its top at log(shape)
+        u = math.log(x)
+        density = lambda v: shape * v - np.exp(v)
+        scale = math.exp(shape * u - x - math.lgamma(shape))
+        width = 0.25 / (abs(shape - x) + math.sqrt(shape) + 1.0)
+        if x >= shape:
+            return min(1.0, scale * area(density, u, u + 50.0, width))
+        return max(0.0, 1.0 - scale * area(density, u, u - 800.0 / shape, width))
 
     def t_two_sided(t: float, dof: float) -> float:
         """P(|T| > |t|) for a Student t variable with ``dof`` degrees of freedom."""
         if t is None or dof is None or math.isnan(t) or dof <= 0:
             return float("nan")
-        x = dof / (dof + t * t)
-        return _beta_i(dof / 2.0, 0.5, x)
+        # with T = sqrt(dof) * sinh(v) the density is proportional to cosh(v) ** -dof
+        v = math.asinh(abs(t) / math.sqrt(dof))
+        density = lambda w: -dof * (np.abs(w) + np.log1p(np.exp(-2 * np.abs(w))) - math.log(2.0))
+        log_whole = 0.5 * math.log(math.pi) + math.lgamma(dof / 2.0) - math.lgamma((dof + 1.0) / 2.0)
+        width = 0.25 / (dof * math.tanh(v) + math.sqrt(dof))
+        return min(1.0, 2.0 * math.exp(density(np.array([v]))[0] - log_whole) * area(density, v, v + 800.0 / dof + 1.0, width))
 
     def vectorize(fn):
         def run(a: pd.Series, b: pd.Series) -> pd.Series:
