@@ -165,7 +165,7 @@ def embedding_groups(
     )
     rows = materialized(vectors.select(
         "vec_id", F.when(valid, F.xxhash64(group, "embedding")).alias("node"),
-        F.xxhash64(group).alias("part"), F.col("embedding").alias("vector"),
+        F.xxhash64(group, F.size("embedding")).alias("part"), F.col("embedding").alias("vector"),
     ))
     classes = materialized(
         rows.where("node is not null").groupBy("node").agg(
