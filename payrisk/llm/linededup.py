@@ -23,15 +23,21 @@ def _row_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
 
 
-def shared_lines(docs: DataFrame, sites: int = 8) -> DataFrame:
+def _keyed_lines(docs: DataFrame) -> DataFrame:
+    """Each row's site and the keys of its distinct lines, computed once for all later steps."""
+    keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
+    return materialized(docs.select(_row_key().alias("row"), "source", F.array_compact(keys).alias("lines")))
+
+
+def shared_lines(keyed: DataFrame, sites: int = 8) -> DataFrame:
     """Lines that occur on at least ``sites`` distinct sites, as ``line`` (a key) and ``spread``.
 
     A sketch of each line's sites merges over all tasks, so a line that every
     document holds costs a task one small row. Lines near the threshold have
     their distinct sites counted exactly; for the others ``spread`` is the
-    sketch's estimate.
+    sketch's estimate. ``keyed`` has ``source`` and the keys of its ``lines``.
     """
-    found = docs.where("source is not null").select("source", F.explode(F.transform(F.split("text", "\n"), _line_key)).alias("line")).where("line is not null")
+    found = keyed.where("source is not null").select("source", F.explode("lines").alias("line"))
     spread = materialized(
         found.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", SKETCH_BITS)).alias("spread"))
         .where(F.col("spread") >= sites * (1 - MARGIN))
@@ -50,12 +56,13 @@ def remove_boilerplate(docs: DataFrame, sites: int = 8) -> DataFrame:
     ``docs`` as ``doc_id``, ``text`` without these lines (empty if none is left,
     null if it was null) and ``removed``, their number.
     """
-    bad = materialized(shared_lines(docs, sites).select("line"))
-    lines = docs.select(_row_key().alias("row"), F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _line_key))).alias("line"))
+    keyed = _keyed_lines(docs)
+    bad = materialized(shared_lines(keyed, sites).select("line"))
+    lines = keyed.select("row", F.explode("lines").alias("line"))
     of_row = materialized(sized_join(lines, bad, "line", "inner").groupBy("row").agg(F.collect_set("line").alias("bad")))
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("bad", _line_key(x)), F.lit(False)))
     return (
-        sized_join(docs.select(_row_key().alias("row"), "doc_id", "text"), of_row, "row")
+        docs.select(_row_key().alias("row"), "doc_id", "text").join(of_row, "row", "left")
         .select("doc_id", "text", F.when(F.col("bad").isNotNull(), kept).alias("kept"))
         .select(
             "doc_id", F.coalesce(F.array_join("kept", "\n"), "text").alias("text"),
