@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each document's ``shard``, of about ``SHARD_BYTES`` bytes of text."""
     keyed = docs.drop("shard").withColumn("text_key", text_key())
-    return sized_join(keyed, shard_groups(docs, target_bytes=SHARD_BYTES), "text_key", "inner").drop("text_key")
+    return keyed.join(shard_groups(docs, target_bytes=SHARD_BYTES), "text_key").drop("text_key")
 
 
 STAGES = [
