@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.common import materialized
+from payrisk.llm.common import materialized, sized_join
 
 #: Slots that character n-grams are hashed to.
 SLOTS = 1 << 13
@@ -93,7 +93,7 @@ def learn_centroids(
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     totals = usable.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
-    picked = usable.join(totals, "lang").where(
+    picked = sized_join(usable, materialized(totals), "lang", "inner").where(
         F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < F.col("share") * 1_000_000
     )
 
