@@ -25,9 +25,6 @@ from pyspark.sql import types as T
 SLICE = "_slice"
 HOT = "_hot"
 
-# Broadcasting the slice offsets is safe while there are at most this many slices.
-MAX_SLICES = 2_000_000
-
 
 @dataclass(frozen=True)
 class SlicePlan:
@@ -59,8 +56,9 @@ def plan_slices(df: DataFrame, key: str, order_col: str, slice_rows: int | None
     """Find the hot keys of ``df`` and the order range of each.
 
     Runs one aggregation of two columns. Only keys with more than
-    ``slice_rows`` rows reach the driver, so the result holds at most
-    ``rows / slice_rows`` entries.
+    ``slice_rows`` rows reach the driver, so there are at most
+    ``2 * rows / slice_rows`` slices: by default eight for each task that can
+    run at once, however large the data. Their offsets are safe to broadcast.
     """
     spark = df.sparkSession
     if slice_rows is None:
@@ -74,10 +72,7 @@ def plan_slices(df: DataFrame, key: str, order_col: str, slice_rows: int | None
     hot = {}
     for r in stats.collect():
         hot[r[key]] = (int(r["lo"]), int(r["hi"]), int(math.ceil(r["n"] / slice_rows)))
-    plan = SlicePlan(key, order_col, slice_rows, hot)
-    if plan.slices > MAX_SLICES:
-        raise ValueError(f"{plan.slices} slices exceed {MAX_SLICES}; raise slice_rows")
-    return plan
+    return SlicePlan(key, order_col, slice_rows, hot)
 
 
 def _hot_frame(spark, plan: SlicePlan, key_type: T.DataType) -> DataFrame:

@@ -3,9 +3,10 @@
 ``percentile`` and ``percentile_disc`` keep every distinct value of a group in
 one aggregation buffer. Here an approximate pass (``percentile_approx``, whose
 rank error is at most n / accuracy) brackets each wanted rank; one counting
-pass checks that the bracket holds the rank; then only the values inside the
-bracket, about ``6 n / accuracy`` per quantile, are ranked exactly. A bracket
-that misses (possible only for tiny groups) falls back to the whole group.
+pass checks that the bracket holds the rank; then the distinct values inside
+the bracket, at most about ``6 n / accuracy`` per quantile, are ranked by their
+running counts, so repeated values cost one row. A bracket that misses
+(possible only for tiny groups) falls back to the whole group.
 
 Two rank rules are offered:
 
@@ -104,21 +105,18 @@ def quantiles(
     def pick(name):
         return F.element_at(F.array(*[F.col(f"{name}_{i}") for i in range(len(probs))]), F.col("_pi") + 1)
 
+    # each distinct value takes the ranks after those of the smaller ones, up to _upto
+    values = tagged.groupBy(*by, "_pi", "_x").agg(
+        F.count(F.lit(1)).alias("_count"),
+        F.first("n").alias("n"),
+        *[F.first(pick(c)).alias(c) for c in ("_base", "_k1", "_k2", "_f")],
+    )
     w = Window.partitionBy(*by, "_pi").orderBy("_x")
-    ranked = tagged.select(
-        *by,
-        "_pi",
-        "_x",
-        "n",
-        (F.row_number().over(w) + pick("_base")).alias("_rank"),
-        pick("_k1").alias("_k1"),
-        pick("_k2").alias("_k2"),
-        pick("_f").alias("_f"),
-    ).where((F.col("_rank") == F.col("_k1")) | (F.col("_rank") == F.col("_k2")))
+    ranked = values.withColumn("_upto", F.sum("_count").over(w) + F.col("_base"))
     picked = ranked.groupBy(*by, "_pi").agg(
         F.first("n").alias("n"),
-        F.max(F.when(F.col("_rank") == F.col("_k1"), F.col("_x"))).alias("_v1"),
-        F.max(F.when(F.col("_rank") == F.col("_k2"), F.col("_x"))).alias("_v2"),
+        F.min(F.when(F.col("_upto") >= F.col("_k1"), F.col("_x"))).alias("_v1"),
+        F.min(F.when(F.col("_upto") >= F.col("_k2"), F.col("_x"))).alias("_v2"),
         F.first("_f").alias("_f"),
     )
     p_arr = F.array(*[F.lit(float(p)) for p in probs])

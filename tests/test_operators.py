@@ -144,6 +144,30 @@ def test_confusion_and_average_precision(spark):
     assert (zero["precision"], zero["recall"], zero["f1"]) == (0.0, 0.0, 0.0)
 
 
+def test_average_precision_over_many_score_ranges(spark):
+    # scores with ties and NULLs, made up for the test
+    rng = random.Random(5)
+    rows = [(rng.choice([None, round(rng.random(), 3), 0.5]), int(rng.random() < 0.3)) for _ in range(3000)]
+    got = metrics.average_precision(spark.createDataFrame(rows, "score double, label int")).collect()[0]
+    positives = seen = hits = 0
+    total = 0.0
+    for score in sorted({s for s, _ in rows}, key=lambda s: (s is None, -(s or 0))):
+        labels = [y for s, y in rows if s == score]
+        seen, hits, positives = seen + len(labels), hits + sum(labels), positives + sum(labels)
+        total += sum(labels) * hits / seen
+    assert got["average_precision"] == pytest.approx(total / positives)
+    assert (got["positives"], got["rows"]) == (positives, len(rows))
+    none = metrics.average_precision(spark.createDataFrame([], "score double, label int")).collect()[0]
+    assert tuple(none) == (None, 0, 0)
+
+
+def test_quantiles_rank_repeated_values_by_their_counts(spark):
+    df = spark.range(30_000).select(F.when(F.col("id") % 10 < 9, 16.0).otherwise(F.col("id").cast("double")).alias("x"))
+    got = {r["p"]: r["q"] for r in quantiles(df, "x", [0.25, 0.5, 0.95], method="discrete").collect()}
+    values = sorted(16.0 if i % 10 < 9 else float(i) for i in range(30_000))
+    assert got == {p: _np_discrete(values, p) for p in (0.25, 0.5, 0.95)}
+
+
 def test_chi_square_with_yates(spark):
     cells = spark.createDataFrame([("a", "x", 20), ("a", "y", 10), ("b", "x", 10), ("b", "y", 20)], "r string, c string, n long")
     out = stats.chi_square(cells, "r", "c", "n").collect()[0]
