@@ -17,6 +17,10 @@ from payrisk.sources.warehouse import Warehouse, database_for
 RUN_DATE = dt.date(2025, 7, 15)
 
 
+#: Session setting with the format of the delivered files, see :mod:`payrisk.sources.files`; Parquet by default.
+INPUT_FORMAT = "payrisk.input.format"
+
+
 class Job:
     """Inputs of one run over a folder of delivered tables."""
 
@@ -24,7 +28,7 @@ class Job:
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
-        self.tables = Tables(spark, data_dir)
+        self.tables = Tables(spark, data_dir, spark.conf.get(INPUT_FORMAT, "parquet"))
         self.warehouse = Warehouse(spark, database or database_for(data_dir))
         self._plan = None
 

@@ -3,7 +3,11 @@
 Every reader takes a path and a format. Parquet binds columns by name through
 the declared schema. CSV is read as text with its header, checked for the
 declared columns, then each column is selected by name and cast, so a file
-whose columns come in another order still reads correctly.
+whose columns come in another order still reads correctly. Lists are JSON text.
+
+The format ``csv`` takes one record a line, so that large files are split over
+tasks; a record broken over lines stops the job. ``csv_multiline`` allows line
+breaks in quoted fields, and reads each file in one task.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ def _cast_text(col: str, dtype: T.DataType, ts_format: str):
     c = F.col(f"`{col}`")
     if isinstance(dtype, T.TimestampNTZType):
         return F.to_timestamp_ntz(c, F.lit(ts_format))
+    if isinstance(dtype, T.ArrayType):
+        return F.from_json(c, dtype)
     return c.cast(dtype)
 
 
@@ -34,6 +40,7 @@ def read_csv_by_name(
     schema: T.StructType,
     required: list[str] | None = None,
     ts_format: str = "yyyy-MM-dd HH:mm:ss",
+    multiline: bool = True,
 ) -> DataFrame:
     """Read a CSV folder or file with a header, binding columns by header name.
 
@@ -44,7 +51,9 @@ def read_csv_by_name(
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multiline)
+        # whole lines are parsed, so a line with too few fields is never taken for a record
+        .option("columnPruning", False)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -67,8 +76,9 @@ def read_csv_by_name(
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    if fmt == "csv":
-        return read_csv_by_name(spark, path, schema, required=[f.name for f in schema.fields if f.name != "source_line"])
+    if fmt in ("csv", "csv_multiline"):
+        required = [f.name for f in schema.fields if f.name != "source_line"]
+        return read_csv_by_name(spark, path, schema, required, multiline=fmt == "csv_multiline")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -85,7 +95,7 @@ def read_clients(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     a single delivered file (its splits are numbered in byte order).
     """
     df = _read(spark, path, schemas.CLIENTS, fmt)
-    if fmt == "csv":
+    if fmt != "parquet":
         df = df.withColumn("source_line", F.coalesce(F.col("source_line"), F.monotonically_increasing_id()))
     return df
 
@@ -103,7 +113,7 @@ def read_scheduled(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 
 class Tables:
-    """The input tables of one delivery folder, one Parquet file or folder each."""
+    """The input tables of one delivery folder, one file or folder each, named after the table and its format."""
 
     def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
         self.spark = spark
@@ -111,7 +121,7 @@ class Tables:
         self.fmt = fmt
 
     def path(self, name: str) -> str:
-        return os.path.join(self.folder, f"{name}.{self.fmt}")
+        return os.path.join(self.folder, f"{name}.{self.fmt.removesuffix('_multiline')}")
 
     def payments(self) -> DataFrame:
         return read_payments(self.spark, self.path("payments"), self.fmt)

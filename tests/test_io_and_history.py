@@ -12,7 +12,7 @@ from payrisk.jobs.common import Job
 from payrisk.plans.analysis import read_analysis_csv, write_analysis_csv
 from payrisk.plans.history import history_slices, payment_history, payment_history_as_written
 from payrisk.sources import schemas
-from payrisk.sources.files import MissingColumnsError, read_csv_by_name
+from payrisk.sources.files import MissingColumnsError, read_csv_by_name, read_payments
 from payrisk.sources.warehouse import Warehouse
 
 
@@ -74,3 +74,14 @@ def test_history_ignores_later_ids(spark, sf001):
     early = payments.where(F.col("transaction_id") <= cut)
     part = payment_history(early, history_slices(early, 100))
     assert sorted(full.collect()) == sorted(part.collect())
+
+
+def test_broken_csv_records_are_read_or_refused(spark, scratch):
+    path = os.path.join(scratch, "broken_csv")
+    # a code with a line break, made up for the test
+    rows = [(1, 10, 1, 1499040000, 100.0, "PAY\nMENT"), (2, 11, 1, 1501545600, 50.0, "DEFAULT")]
+    spark.createDataFrame(rows, schemas.PAYMENTS).coalesce(1).write.option("header", True).csv(path)
+    assert sorted(tuple(r) for r in read_payments(spark, path, "csv_multiline").collect()) == rows
+    for query in (lambda df: df.collect(), lambda df: df.select("transaction_id").collect()):
+        with pytest.raises(Exception, match="(?i)malformed"):
+            query(read_payments(spark, path, "csv"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from payrisk.jobs import warehouse as wj
+from payrisk.jobs.common import INPUT_FORMAT
 from tests.fixtures import write_tables
 
 
@@ -94,3 +96,18 @@ def test_profile_risk(spark, folder):
         else:
             assert rows[cid]["risk_score"] == pytest.approx(score, abs=1e-6)
         assert rows[cid]["risk_level"] == level
+
+
+@pytest.mark.parametrize("fmt", ["csv", "csv_multiline"])
+def test_risks_of_csv_deliveries_equal_those_of_parquet(spark, folder, scratch, fmt):
+    delivered = os.path.join(scratch, f"hand_{fmt}")
+    for name in ("payments", "client_entities", "risk_rules"):
+        table = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+        lists = {c: F.to_json(c) for c, kind in table.dtypes if kind.startswith("array")}
+        table.withColumns(lists).write.option("header", True).option("escape", '"').csv(os.path.join(delivered, f"{name}.csv"))
+    expected = sorted(wj.fct_clients_risks(spark, folder).collect())
+    spark.conf.set(INPUT_FORMAT, fmt)
+    try:
+        assert sorted(wj.fct_clients_risks(spark, delivered).collect()) == expected
+    finally:
+        spark.conf.unset(INPUT_FORMAT)
