@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrisk.llm.common import materialized, shared_folder, sized_join
 from payrisk.llm.decontamination import benchmark_matches
@@ -44,10 +45,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item.
+
+    Rows are told apart by id and text, so one without an id goes too if it
+    holds a passage, and another text under the same id stays.
+    """
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaks = materialized(benchmark_matches(docs, benchmark).select("doc_id").distinct())
-    return sized_join(docs, leaks, "doc_id", "left_anti")
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    leaks = materialized(benchmark_matches(rows.select("doc_id", "text"), benchmark).select("doc_id").distinct())
+    return sized_join(rows.select("doc", "doc_id"), leaks, "doc_id", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -86,22 +86,25 @@ def learn_centroids(
 ) -> Centroids:
     """Learn centroids from ``text`` and ``lang``.
 
-    About ``per_language`` texts of each language are learned from, picked by
-    a hash of the text; this bounds each language's clustering task. Rows whose
-    language is null or whose text is null or has no letter are not used.
+    About ``per_language`` distinct texts of each language are learned from,
+    picked by a hash of the text; this bounds each language's clustering task,
+    however many copies a text has. Rows whose language is null or whose text is
+    null or has no letter are not used.
     ``reject_share`` of a language's own texts lie beyond its rejection distance.
     """
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    totals = usable.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
-    picked = sized_join(usable, materialized(totals), "lang", "inner").where(
-        F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < F.col("share") * 1_000_000
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("row"))
+    totals = usable.groupBy("lang").agg((F.lit(float(per_language)) / F.approx_count_distinct("row")).alias("share"))
+    place = F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(1 << 40))
+    picked = (
+        sized_join(usable, materialized(totals), "lang", "inner").where(place < F.col("share") * float(1 << 40))
+        .groupBy("lang", "row").agg(F.first("text").alias("text"))
     )
 
     @F.pandas_udf("slots array<int>, counts array<long>")
     def count(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([ngram_counts(t) for t in texts], columns=["slots", "counts"])
 
-    sample = materialized(picked.select("lang", F.xxhash64("text").alias("row"), count("text").alias("n")))
+    sample = materialized(picked.select("lang", "row", count("text").alias("n")))
     texts = sample.count()
     idf = np.full(SLOTS, np.log(1 + texts) + 1, np.float64)
     for slot, n in sample.select(F.explode("n.slots").alias("slot")).groupBy("slot").count().collect():

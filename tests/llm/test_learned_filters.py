@@ -53,6 +53,11 @@ def test_language_on_held_out_rows(spark):
     assert np.mean([got[i]["lang"] == lang for i, _, lang in rows if i % 4 == 2]) > 0.97
     assert all(0 <= p["score"] <= 1 for p in got.values())
     assert [got[i]["lang"] for i in (900, 901, 902, 903)] == ["und", "und", "und", "aa"]
+    # copies of one text don't crowd out the others
+    copies = spark.range(3_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit(rows[0][1]).alias("text"), F.lit("aa").alias("lang"))
+    crowded = language(learn_centroids(docs.where("doc_id % 4 <> 2").unionByName(copies)))
+    same = docs.where((crowded("text")["lang"] == F.col("lang")) & (F.col("doc_id") < 300))
+    assert same.count() > 0.97 * len(rows)
     nothing = language(learn_centroids(docs.limit(0)))
     assert docs.select(nothing("text")["lang"].alias("l")).distinct().collect() == [("und",)]
 

@@ -108,5 +108,7 @@ def test_pipeline(spark, tmp_path):
         assert stage(spark, docs, folder).columns == docs.columns
     assert corpus_pipeline.drop_near_copies(spark, docs, folder).where("text like 'copy %'").count() == 1
     assert corpus_pipeline.drop_near_copies(spark, docs, folder).where("doc_id = 3").count() == 1
+    leaky = spark.createDataFrame([(None, leak), (7, leak), (7, "clean"), (8, None)], "doc_id long, text string")
+    assert {tuple(r) for r in corpus_pipeline.drop_benchmark_leaks(spark, leaky, folder).collect()} == {(7, "clean"), (8, None)}
     out = corpus_pipeline.run(spark, folder)
     assert out.columns == [*docs.columns, "shard"] and out.count() > 100
