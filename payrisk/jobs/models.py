@@ -187,8 +187,8 @@ def predict_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
         "label", F.when(is_default(), 1.0).otherwise(0.0)
     )
     pipeline = deployable_pipeline(data.vocab, FOREST.estimator())
-    model_path = f"{job.warehouse.ensure().location}/models/transaction_forest"
-    pipeline.fit(train).write().overwrite().save(model_path)
+    model_path = job.warehouse.ensure().new_version("transaction_forest_model")
+    pipeline.fit(train).save(model_path)
     kept = PipelineModel.load(model_path)
     sched = scheduled_rows(job)
     scored = kept.transform(sched)

@@ -52,27 +52,23 @@ def _default_amount():
     return F.when(is_default() & F.col("payment_amt").isNotNull(), money("payment_amt"))
 
 
-def total_aggregates() -> list[Column]:
-    """Lifetime totals as aggregate expressions over one client's payments."""
+def summable_aggregates() -> list[Column]:
+    """Lifetime totals that can be added up over parts of the payments."""
     zero = F.lit(0).cast("decimal(38,8)")
     return [
         F.coalesce(F.sum(_paid_amount()), zero).alias("_paid_sum"),
         F.count(_paid_amount()).alias("_paid_n"),
         F.count_if(is_paid()).alias("num_payments"),
-        F.count_distinct("contract_id").alias("num_contracts"),
         F.count_if(is_default()).alias("num_defaults"),
         F.coalesce(F.sum(_default_amount()), zero).alias("_dflt_sum"),
     ]
 
 
-def client_totals(payments: DataFrame, extra_aggs: list[Column] | None = None) -> DataFrame:
-    """Lifetime totals per non-NULL client, exact sums, no rounding.
+SUMMABLE = ["_paid_sum", "_paid_n", "num_payments", "num_defaults", "_dflt_sum"]
 
-    A single aggregation: partial sums are combined map-side, and the
-    distinct-contract count is planned as a combine on (client, contract)
-    first, so a client with a third of all lines is never one task's input.
-    """
-    agg = payments.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(*total_aggregates(), *(extra_aggs or []))
+
+def _finished_totals(agg: DataFrame) -> DataFrame:
+    """Total columns from exact sums; further columns of ``agg`` follow."""
     mean = F.try_divide(F.col("_paid_sum").cast("double"), F.col("_paid_n").cast("double"))
     extra = [c for c in agg.columns if c not in {"client_id", "_paid_sum", "_paid_n", "_dflt_sum"} and c not in TOTAL_COLUMNS]
     return agg.select(
@@ -87,6 +83,29 @@ def client_totals(payments: DataFrame, extra_aggs: list[Column] | None = None) -
     )
 
 
+def client_totals(payments: DataFrame, extra_aggs: list[Column] | None = None) -> DataFrame:
+    """Lifetime totals per non-NULL client, exact sums, no rounding.
+
+    A single aggregation: partial sums are combined map-side, and the
+    distinct-contract count is planned as a combine on (client, contract)
+    first, so a client with a third of all lines is never one task's input.
+    """
+    contracts = F.count_distinct("contract_id").alias("num_contracts")
+    known = payments.where(F.col("client_id").isNotNull())
+    return _finished_totals(known.groupBy("client_id").agg(*summable_aggregates(), contracts, *(extra_aggs or [])))
+
+
+def contract_totals(payments: DataFrame) -> DataFrame:
+    """Exact sums per non-NULL client and contract, for :func:`sum_contracts`."""
+    return payments.where(F.col("client_id").isNotNull()).groupBy("client_id", "contract_id").agg(*summable_aggregates())
+
+
+def sum_contracts(contracts: DataFrame) -> DataFrame:
+    """The totals of :func:`client_totals` from one row for each client and contract."""
+    sums = [F.sum(c).alias(c) for c in SUMMABLE]
+    return _finished_totals(contracts.groupBy("client_id").agg(*sums, F.count("contract_id").alias("num_contracts")))
+
+
 def base_score(paid, mean, defaulted, defaults, month_flag, age_flag, weight) -> Column:
     """The shared score; NULL when a log argument is NULL or not positive."""
     logs = log1p_pos(paid) + log1p_pos(mean) + log1p_pos(defaulted)

@@ -17,11 +17,12 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 DEFAULT_DATABASE = "payment_dw"
 # Version of the stored table layout; a new layout gets new databases instead
 # of reading tables loaded in an older one.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def database_for(source: str, prefix: str = DEFAULT_DATABASE) -> str:
@@ -81,18 +82,24 @@ class Warehouse:
         fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return max((str(s.getPath().getParent()) for s in fs.globStatus(pattern) or []), default=None)
 
-    def _register(self, table: str) -> None:
-        place = self.current_version(table)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} USING parquet LOCATION '{place}'")
+    def register(self, table: str, place: str, schema: StructType | None = None) -> DataFrame:
+        """Name the Parquet folder ``place`` as ``table`` in the catalog and return its rows.
+
+        The schema is read from the files unless given.
+        """
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema or [])
+        declared = f"({columns})" if columns else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} {declared} USING parquet LOCATION '{place}'")
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{place}'")
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+        return self.table(table)
 
     def exists(self, table: str) -> bool:
         if self.spark.catalog.tableExists(self.name(table)):
             return True
         if self.current_version(table):
             self.ensure()
-            self._register(table)
+            self.register(table, self.current_version(table))
             return True
         return False
 
@@ -107,25 +114,16 @@ class Warehouse:
         if self.exists(table):
             return False
         df.write.parquet(self.new_version(table))
-        self._register(table)
+        self.register(table, self.current_version(table))
         return True
 
     def replace_table(self, df: DataFrame, table: str) -> DataFrame:
         """Rebuild ``table`` with the rows of ``df`` and return the stored rows."""
         self.ensure()
         df.write.parquet(self.new_version(table))
-        self._register(table)
+        self.register(table, self.current_version(table))
         return self.table(table)
 
-    def append_once(self, df: DataFrame, table: str, batch_id: int) -> None:
-        """Write one numbered batch of an append-only table.
-
-        Each batch has its own folder, so writing a batch again after a
-        restart replaces that batch instead of adding its rows twice.
-        """
-        self.ensure()
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={int(batch_id)}")
-
     def replace_view(self, view: str, select_sql: str) -> DataFrame:
         """Create or replace a view defined by SQL over this database's tables."""
         self.ensure()

@@ -8,13 +8,17 @@ query neither loses nor repeats lines:
   (``dropDuplicates`` on the transaction id, no watermark, so no line is
   dropped for being late) and new lines go to a Parquet file sink, whose
   commit log makes the appends exactly-once;
-* delivery upserts and client totals: ``foreachBatch`` writes each batch
-  into a folder named by its batch id, so a replayed batch replaces its own
-  output; the current table is the merge of all batch folders;
+* delivery upserts and client totals: each batch appends its rows to a log,
+  which is merged into the stored table at the end of the run. The merge takes
+  a maximum, so rows that a replayed batch appends again change nothing;
 * alerts: a stream-static join of new default lines with the stored risk
   table;
 * monthly defaults: a streaming aggregation without watermark, its whole
-  (small) result rewritten after each batch.
+  (small) result stored as a new version of the table after each batch.
+
+Every sink is a table of the catalog. Copies are recognised however late they
+come, so the state holds every transaction id: large runs need the RocksDB
+state store (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -26,8 +30,8 @@ from pyspark.sql import types as T
 from payrisk.functions import epoch_to_ntz, is_default, month_start, nan_to_null
 from payrisk.operators.joins import lookup_join
 from payrisk.plans.cleaning import CLEAN_PAYMENT_COLUMNS
-from payrisk.plans.deliveries import MERGED_COLUMNS, client_bucket, latest_lines, normalize_deliveries
-from payrisk.plans.risk import client_totals
+from payrisk.plans.deliveries import MERGED_COLUMNS, latest_lines, normalize_deliveries
+from payrisk.plans.risk import SUMMABLE, contract_totals, sum_contracts
 from payrisk.sources import schemas
 from payrisk.sources.warehouse import Warehouse
 
@@ -60,14 +64,11 @@ def _run(writer, checkpoint: str):
     return q
 
 
-def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All committed batch folders of a foreachBatch table (empty if none)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def _logged(wh: Warehouse, path: str, schema: str) -> DataFrame:
+    """Rows that all batches appended to ``path`` (none before the first batch)."""
+    if not wh._fs_exists(path):
+        return wh.spark.createDataFrame([], schema)
+    return wh.spark.read.schema(schema).parquet(path)
 
 
 # -- ingest --------------------------------------------------------------------------------
@@ -79,7 +80,7 @@ def ingest_stream(lines: DataFrame, wh: Warehouse, table: str = "raw_payments")
     path = wh.ensure().path(table)
     writer = unique.writeStream.format("parquet").outputMode("append").option("path", path)
     _run(writer, f"{path}_checkpoint")
-    return wh.spark.read.parquet(path).select(*CLEAN_PAYMENT_COLUMNS)
+    return wh.register(table, path, unique.schema).select(*CLEAN_PAYMENT_COLUMNS)
 
 
 # -- delivery upserts --------------------------------------------------------------------------
@@ -87,78 +88,53 @@ def ingest_stream(lines: DataFrame, wh: Warehouse, table: str = "raw_payments")
 _MERGED_SCHEMA = "transaction_id bigint, contract_id bigint, client_id bigint, payment_amt double, payment_code string, transaction_datetime timestamp_ntz, delivery_no int"
 
 
-def delivery_upsert_stream(deliveries: DataFrame, payments: DataFrame, wh: Warehouse, table: str = "raw_payments") -> DataFrame:
-    """Apply streamed delivery lines to ``payments`` (clean, one per id); the
-    highest delivery number wins whatever the arrival order.
+def delivery_upsert_stream(deliveries: DataFrame, payments: DataFrame, wh: Warehouse, table: str = "payments_merged") -> DataFrame:
+    """Apply streamed delivery lines to ``payments`` (clean, one per id) and store
+    the result as ``table``; the highest delivery number wins whatever the
+    arrival order.
 
-    Each batch's best line per id is written to its own batch folder; the
-    table is the payments merged with every batch folder. A lower delivery
-    arriving later never wins because the merge takes the maximum.
+    Each batch appends its best line per id to a log. A lower delivery arriving
+    later never wins because the merge takes the maximum.
     """
-    wh.ensure()
-    log = wh.path(f"{table}_deliveries")
+    log = wh.ensure().path(f"{table}_deliveries")
 
     def write(batch: DataFrame, batch_id: int):
-        best = latest_lines(normalize_deliveries(batch))
-        best.write.mode("overwrite").parquet(f"{log}/{BATCH}={int(batch_id)}")
+        latest_lines(normalize_deliveries(batch)).write.mode("append").parquet(log)
 
-    writer = deliveries.writeStream.foreachBatch(write)
-    _run(writer, f"{log}_checkpoint")
-    applied = _batches(wh.spark, log, _MERGED_SCHEMA).select(*MERGED_COLUMNS)
+    _run(deliveries.writeStream.foreachBatch(write), f"{log}_checkpoint")
+    applied = _logged(wh, log, _MERGED_SCHEMA).select(*MERGED_COLUMNS)
     base = payments.select(*CLEAN_PAYMENT_COLUMNS).withColumn("delivery_no", F.lit(None).cast("int"))
-    return latest_lines(base.unionByName(applied))
+    return wh.replace_table(latest_lines(base.unionByName(applied)), table)
 
 
 # -- running client totals ---------------------------------------------------------------------
 
-_LINE_SCHEMA = "transaction_id bigint, contract_id bigint, client_id bigint, payment_amt double, payment_code string, transaction_datetime timestamp_ntz"
-_TOTALS_SCHEMA = (
-    "client_id bigint, total_amount_paid double, avg_amount_per_transaction double, num_payments bigint, "
-    "num_contracts bigint, num_defaults bigint, total_defaulted_amount double"
+_CONTRACTS_SCHEMA = (
+    "client_id bigint, contract_id bigint, _paid_sum decimal(38,8), _paid_n bigint, num_payments bigint, "
+    "num_defaults bigint, _dflt_sum decimal(38,8), batch_id bigint"
 )
 
 
-def client_totals_stream(lines: DataFrame, wh: Warehouse, buckets: int = 64, table: str = "client_totals") -> DataFrame:
+def client_totals_stream(lines: DataFrame, wh: Warehouse, table: str = "client_totals") -> DataFrame:
     """Keep per-client lifetime totals current as lines arrive.
 
-    New lines (first copy of each id, by the state store) are kept per batch;
-    after each batch the totals of the client buckets it touched are
-    recomputed from the kept lines and written over those buckets only.
-    ``buckets`` applies when the table is first created; the count is kept
-    with the table so that later runs use the same buckets.
+    The state holds the running sums of every client and contract, over the
+    first copy of each line. A batch appends the sums that it changed to a log,
+    so its cost follows its own lines, not those that came before. The newest
+    sums of each contract add up to the client's totals, stored as ``table``.
     """
-    wh.ensure()
-    lines_path = wh.path(f"{table}_lines")
-    totals_path = wh.path(table)
-    spark = wh.spark
-    layout = wh.path(f"{table}_layout")
-    if wh._fs_exists(f"{layout}/_SUCCESS"):
-        buckets = int(spark.read.parquet(layout).first()["buckets"])
-    else:
-        spark.range(1).select(F.lit(int(buckets)).alias("buckets")).write.mode("overwrite").parquet(layout)
-    unique = clean_lines(lines).dropDuplicates(["transaction_id"])
+    log = wh.ensure().path(f"{table}_contracts")
+    sums = contract_totals(clean_lines(lines).dropDuplicates(["transaction_id"]))
 
     def write(batch: DataFrame, batch_id: int):
-        batch = batch.cache()
-        batch.write.mode("overwrite").parquet(f"{lines_path}/{BATCH}={int(batch_id)}")
-        touched = sorted(
-            {r[0] for r in batch.where(F.col("client_id").isNotNull()).select(client_bucket(buckets)).distinct().collect()}
-        )
-        if touched:
-            kept = spark.read.schema(_LINE_SCHEMA + ", batch_id bigint").parquet(lines_path)
-            kept = kept.where(F.col(BATCH) <= batch_id).drop(BATCH)
-            scope = kept.where(client_bucket(buckets).isin(touched))
-            out = client_totals(scope).withColumn("_bucket", client_bucket(buckets))
-            (
-                out.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("_bucket")
-                .parquet(totals_path)
-            )
-        batch.unpersist()
-
-    _run(unique.writeStream.foreachBatch(write), f"{totals_path}_checkpoint")
-    return _batches(spark, totals_path, _TOTALS_SCHEMA + ", _bucket int").drop("_bucket")
+        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(log)
+
+    _run(sums.writeStream.outputMode("update").foreachBatch(write), f"{log}_checkpoint")
+    newest = (
+        _logged(wh, log, _CONTRACTS_SCHEMA).groupBy("client_id", "contract_id")
+        .agg(F.max_by(F.struct(*SUMMABLE), BATCH).alias("sums")).select("client_id", "contract_id", "sums.*")
+    )
+    return wh.replace_table(sum_contracts(newest), table)
 
 
 # -- alerts ------------------------------------------------------------------------------------
@@ -173,7 +149,7 @@ def risky_alert_stream(lines: DataFrame, risks: DataFrame, wh: Warehouse, table:
         "transaction_id", "client_id", "transaction_datetime", "payment_amt", "risk_level", "risk_score"
     )
     _run(alerts.writeStream.format("parquet").outputMode("append").option("path", path), f"{path}_checkpoint")
-    return wh.spark.read.parquet(path)
+    return wh.register(table, path, alerts.schema)
 
 
 # -- monthly defaults ---------------------------------------------------------------------------
@@ -181,9 +157,9 @@ def risky_alert_stream(lines: DataFrame, risks: DataFrame, wh: Warehouse, table:
 
 def monthly_defaults_stream(lines: DataFrame, dim_clients: DataFrame, wh: Warehouse, table: str = "monthly_defaults_by_type") -> DataFrame:
     """Defaults per (business type, month start); late lines count in their own
-    month. The result has one row per observed (type, month) and is rewritten
+    month. The result has one row per observed (type, month) and is stored
     whole after each batch."""
-    path = wh.ensure().path(table)
+    wh.ensure()
     defaults = (
         clean_lines(lines)
         .dropDuplicates(["transaction_id"])
@@ -194,7 +170,8 @@ def monthly_defaults_stream(lines: DataFrame, dim_clients: DataFrame, wh: Wareho
     counts = typed.groupBy("entity_type", "month_start").agg(F.count(F.lit(1)).alias("defaults"))
 
     def write(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(path)
+        wh.replace_table(batch, table)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), f"{path}_checkpoint")
-    return wh.spark.read.parquet(path).select("entity_type", "month_start", "defaults")
+    _run(counts.writeStream.outputMode("complete").foreachBatch(write), f"{wh.path(table)}_checkpoint")
+    wh.load_if_absent(wh.spark.createDataFrame([], counts.schema), table)
+    return wh.table(table).select("entity_type", "month_start", "defaults")

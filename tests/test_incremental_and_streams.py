@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from payrisk.jobs import deliveries, streams, warehouse
 from tests.oracle import assert_matches
 from payrisk.jobs.sql import statements
+from payrisk.sources.warehouse import database_for
 
 
 def _copy_tables(src, dst, names):
@@ -70,3 +71,22 @@ def test_streams_in_batches_with_restart(spark, scratch, sf001):
         full,
         ["entity_type", "month_start"],
     )
+    names = {t: spark.table(f"{database_for(folder, streams.STREAM_DATABASE)}.{t}").count() for t in (
+        "raw_payments", "client_totals", "monthly_defaults_by_type")}
+    assert names["raw_payments"] == lines.select("transaction_id").distinct().count() and all(names.values())
+
+
+def test_restarted_alerts_and_upserts_repeat_nothing(spark, scratch, sf001):
+    folder = os.path.join(scratch, "restarted")
+    _copy_tables(sf001, folder, ["payments", "client_entities", "risk_rules", "payment_deliveries"])
+    alerts = streams.risky_client_alerts(spark, folder).count()
+    merged = streams.stream_delivery_upsert(spark, folder).collect()
+    # the same lines are delivered again
+    for name in ("payments", "payment_deliveries"):
+        shutil.copy(os.path.join(folder, f"{name}.parquet"), os.path.join(folder, f"{name}-again.parquet"))
+    again = streams.risky_client_alerts(spark, folder)
+    assert again.count() == again.select("transaction_id").distinct().count() == alerts > 0
+    assert sorted(streams.stream_delivery_upsert(spark, folder).collect(), key=str) == sorted(merged, key=str)
+    database = database_for(folder, streams.STREAM_DATABASE)
+    assert spark.table(f"{database}.risky_client_alerts").count() == alerts
+    assert spark.table(f"{database}.payments_merged").count() == len(merged)
