@@ -16,6 +16,11 @@ Q = 8
 #: Bytes of benchmark text indexed at once; a larger benchmark is searched in several such blocks.
 INDEX_BYTES = 8_000_000
 FILTER_BITS = 22
+#: Words that make a passage, however short they are, down to ``SHORTEST`` bytes.
+WORDS = 13
+SHORTEST = 40
+#: Bytes between the starts of windows in text without spaces.
+STRIDE = 16
 PUNCTUATION = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 _BYTES = bytes(32 if chr(c) in PUNCTUATION else c for c in range(256))
 RUN = re.compile(f"[^{re.escape(PUNCTUATION)}]+")
@@ -43,15 +48,24 @@ def edits(passage: bytes, region: bytes, budget: int) -> tuple[int, int] | None:
     """
     if (at := region.find(passage)) >= 0:
         return 0, at + len(passage)
-    text, steps = np.frombuffer(region, np.uint8), np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for i, char in enumerate(passage, 1):
-        new = np.minimum(row + 1, np.append(i, row[:-1] + (text != char)))
-        row = np.minimum.accumulate(new - steps) + steps
-        if row.min() > budget:
-            return None
-    end = int(row.argmin())
-    return int(row[end]), end
+    # one column of the alignment table at a time, as the bits of its steps up and down
+    places: dict[int, int] = {}
+    for i, char in enumerate(passage):
+        places[char] = places.get(char, 0) | 1 << i
+    size = len(passage)
+    full, last = (1 << size) - 1, 1 << size >> 1
+    up, down, cost = full, 0, size
+    least, end = size, 0
+    for j, char in enumerate(region, 1):
+        same = places.get(char, 0)
+        across = (((same & up) + up) ^ up) | same
+        more, fewer = down | (full & ~(across | up)), up & across
+        cost += bool(more & last) - bool(fewer & last)
+        more, fewer, same = more << 1 & full, fewer << 1 & full, same | down
+        up, down = fewer | (full & ~(same | more)), more & same
+        if cost < least:
+            least, end = cost, j
+    return (least, end) if least <= budget else None
 
 
 def _hash(keys: np.ndarray) -> np.ndarray:
@@ -60,54 +74,73 @@ def _hash(keys: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Passages:
-    """Overlapping windows of the benchmark items, with an index of their q-grams."""
+    """Overlapping windows of the benchmark items, and one index of the items' q-grams that all windows share."""
 
     items: list[int]
     texts: list[bytes]
-    budgets: np.ndarray
+    windows: list[np.ndarray]
+    budgets: list[np.ndarray]
     least: np.ndarray
+    reach: int
+    widest: int
     keys: np.ndarray
-    window: np.ndarray
+    item: np.ndarray
     offset: np.ndarray
     filter: np.ndarray
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]], length: int, error: float) -> Passages:
-        """Cut items into windows of ``length`` bytes, each starting half a window after the last.
+        """Cut items into windows that start at each word and every ``STRIDE`` bytes.
 
-        A window with ``e`` allowed edits keeps at least its number of q-grams
-        less ``Q * e`` of them, which is the count a region must reach.
+        A window ends after ``length`` bytes, or after ``WORDS`` words if they
+        are shorter. A second one of one and a half times ``length`` allows
+        more edits close together. A window with ``e`` allowed edits keeps at
+        least its number of q-grams less ``Q * e`` of them, which is the count
+        a region must reach.
         """
-        items, texts = [], []
+        shortest = min(length, SHORTEST)
+        items, texts, windows, budgets, least = [], [], [], [], []
         for item, text in rows:
             whole = plain(text)
-            last = max(len(whole) - length, 0)
-            for at in sorted({*range(0, last + 1, length // 2), last}):
-                if len(piece := whole[at : at + length]) >= min(length // 2, 40):
-                    items.append(item)
-                    texts.append(piece)
-        sizes = np.array([len(t) for t in texts], np.int64)
-        budgets = np.minimum((sizes * error).astype(np.int64), np.maximum(sizes - Q, 0) // Q)
+            if len(whole) < max(shortest, Q):
+                continue
+            words = np.flatnonzero(np.frombuffer(b" " + whole, np.uint8) == 32)
+            starts = np.union1d(words, np.arange(0, len(whole), STRIDE))
+            # the last words of an item have no others after them, so only their bytes count
+            after = np.concatenate((words[1:] - 1, [len(whole)], np.full(WORDS, len(whole) + length)))
+            spoken = after[np.searchsorted(words, starts) + WORDS - 1] - starts
+            cuts = set()
+            for size, sizes in ((length, np.clip(spoken, shortest, length)), (length * 3 // 2, length * 3 // 2)):
+                cuts |= {(max(len(whole) - size, 0), len(whole)), *zip(starts.tolist(), (starts + sizes).tolist())}
+            cut = np.array(sorted(c for c in cuts if c[1] <= len(whole)), np.int64)
+            sizes = cut[:, 1] - cut[:, 0]
+            items.append(item)
+            texts.append(whole)
+            windows.append(cut)
+            budgets.append(np.minimum((sizes * error).astype(np.int64), (sizes - Q) // Q))
+            least.append(int(np.maximum(sizes - Q + 1 - Q * budgets[-1], 1).min()))
         each = [grams(t) for t in texts]
         keys = np.concatenate([*each, np.empty(0, np.uint64)])
         order = np.argsort(keys, kind="stable")
         known = np.zeros(1 << FILTER_BITS, bool)
         known[_hash(keys)] = True
-        window = np.repeat(np.arange(len(texts)), [len(g) for g in each])
+        source = np.repeat(np.arange(len(texts)), [len(g) for g in each])
         offset = np.concatenate([*(np.arange(len(g)) for g in each), np.empty(0, np.int64)])
-        return cls(items, texts, budgets, np.maximum(sizes - Q + 1 - Q * budgets, 1), keys[order], window[order], offset[order], known)
+        widest = max((int(b.max()) for b in budgets), default=0)
+        reach = max((int((w[:, 1] - w[:, 0]).max()) for w in windows), default=0) + widest
+        return cls(items, texts, windows, budgets, np.array(least, np.int64), reach, widest, keys[order], source[order], offset[order], known)
 
-    def search(self, text: bytes) -> list[tuple[int, int, int, int]]:
-        """Matched windows of a plain text: window, start, end and edits."""
+    def search(self, text: bytes) -> list[tuple[int, int, int, int, int]]:
+        """Matched windows of a plain text: number of the item, window, start, end and edits."""
         if not self.texts or len(text) < Q:
             return []
         found = grams(text)
         at = np.flatnonzero(self.filter[_hash(found)])
         # only where enough known q-grams lie within the reach of one window
-        need, reach = int(self.least.min()), max(map(len, self.texts)) + int(self.budgets.max())
+        need = int(self.least.min())
         if len(at) < need:
             return []
-        close = np.flatnonzero(at[need - 1 :] - at[: len(at) - need + 1] <= reach)
+        close = np.flatnonzero(at[need - 1 :] - at[: len(at) - need + 1] <= self.reach)
         if not len(close):
             return []
         dense = np.zeros(len(at) + 1, np.int64)
@@ -117,27 +150,29 @@ class Passages:
         low, high = np.searchsorted(self.keys, found[at], "left"), np.searchsorted(self.keys, found[at], "right")
         many = high - low
         posting = np.repeat(low - np.concatenate(([0], np.cumsum(many)[:-1])), many) + np.arange(many.sum())
-        place, window = np.repeat(at, many), self.window[posting]
-        diagonal = place - self.offset[posting]
+        item, offset = self.item[posting], self.offset[posting]
         # bands of twice the edit budget, each overlapping the next by half
-        width = self.budgets[window] + 1
-        cell = diagonal // width
-        order = np.lexsort((cell, window))
-        window, cell = window[order], cell[order]
-        heads = np.flatnonzero(np.append(True, (window[1:] != window[:-1]) | (cell[1:] != cell[:-1])) if len(window) else [])
-        counts = np.diff(np.append(heads, len(window)))
-        w_of, c_of = window[heads], cell[heads]
-        joined = (w_of[1:] == w_of[:-1]) & (c_of[1:] == c_of[:-1] + 1)
-        both = counts + np.append(np.where(joined, counts[1:], 0), 0)[: len(counts)]
+        width = self.widest + 1
+        cell = (np.repeat(at, many) - offset) // width
+        order = np.lexsort((cell, item))
+        item, cell, offset = item[order], cell[order], offset[order]
+        heads = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (cell[1:] != cell[:-1])) if len(item) else [])
+        tails = np.append(heads[1:], len(item))
+        i_of, c_of = item[heads], cell[heads]
+        joined = np.append((i_of[1:] == i_of[:-1]) & (c_of[1:] == c_of[:-1] + 1), False)[: len(heads)]
+        tails = np.where(joined, np.append(tails[1:], 0)[: len(heads)], tails)
         out = []
-        for n in np.flatnonzero(both >= self.least[w_of]):
-            w, c = int(w_of[n]), int(c_of[n])
-            budget, size = int(self.budgets[w]), len(self.texts[w])
-            start = max(c * (budget + 1) - budget, 0)
-            region = text[start : max(start, (c + 2) * (budget + 1) + size + budget)]
-            if (match := edits(self.texts[w], region, budget)) and match[0] <= budget:
-                end = start + match[1]
-                out.append((w, max(end - size, 0), end, match[0]))
+        for n in np.flatnonzero(tails - heads >= self.least[i_of]):
+            i, c = int(i_of[n]), int(c_of[n])
+            shared, cut, budgets = np.sort(offset[heads[n] : tails[n]]), self.windows[i], self.budgets[i]
+            inside = np.searchsorted(shared, cut[:, 1] - Q, "right") - np.searchsorted(shared, cut[:, 0], "left")
+            for w in np.flatnonzero(inside >= np.maximum(cut[:, 1] - cut[:, 0] - Q + 1 - Q * budgets, 1)).tolist():
+                (a, b), budget = cut[w].tolist(), int(budgets[w])
+                start = max(c * width + a - budget, 0)
+                region = text[start : max(start, (c + 2) * width + b + budget)]
+                if match := edits(self.texts[i][a:b], region, budget):
+                    end = start + match[1]
+                    out.append((i, w, max(end - (b - a), 0), end, match[0]))
         return out
 
 
@@ -147,7 +182,7 @@ def _spans(text: str, whole: bytes, spans: list[tuple[int, int]]) -> list[tuple[
     return [(words[whole.count(b" ", 0, i)][0], words[min(whole.count(b" ", 0, max(j - 1, i)), len(words) - 1)][1]) for i, j in spans]
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 96, error: float = 1 / 16) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 64, error: float = 1 / 16) -> DataFrame:
     """Find passages of benchmark items in documents, allowing some edits.
 
     Returns one row for each document and item that share a passage:
@@ -156,13 +191,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 96, e
     ``edits`` (of the best one).
 
     Letter case and ASCII punctuation don't count. Items are cut into windows of
-    ``length`` bytes that overlap by half, so a copied passage of one and a half
-    windows holds a whole one. A window matches a region with at most ``error``
-    edits a byte: the region must share enough q-grams with it on neighbouring
-    diagonals, and a banded alignment confirms it. Items of under 40 bytes are
-    too short to tell from ordinary phrases and match nothing, as do null and
-    empty texts. The benchmark is the query set: it is read in blocks of bounded
-    size, each searched in all documents.
+    ``length`` bytes or 13 words, whichever is shorter, that start at each word
+    and every 16 bytes. So any 13 words of an item are found, from 40 bytes on,
+    and any ``length + 15`` bytes, also in scripts without spaces. A window
+    matches a region with at most ``error`` edits a byte: the region must share
+    enough q-grams with it on neighbouring diagonals, and an alignment confirms
+    it. Windows of one and a half times ``length`` find passages whose edits
+    are close together. Items of under 40 bytes are too short to tell from
+    ordinary phrases and match nothing, as do null and empty texts. The
+    benchmark is the query set: it is read in blocks of bounded size, each
+    searched in all documents.
     """
     blocks: list[list[tuple[int, str]]] = [[]]
     size = 0
@@ -183,8 +221,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 96, e
                 for doc, text in zip(batch["doc_id"], batch["text"]):
                     whole = plain(text)
                     by_item: dict = {}
-                    for w, start, end, cost in index.search(whole):
-                        by_item.setdefault(index.items[w], []).append((start, end, cost, w))
+                    for i, w, start, end, cost in index.search(whole):
+                        by_item.setdefault(index.items[i], []).append((start, end, cost, (i, w)))
                     for item, found in by_item.items():
                         span = min(f[0] for f in found), max(f[1] for f in found)
                         (start, end), = _spans(text, whole, [span])

@@ -103,3 +103,29 @@ def test_benchmark_passages(spark):
     assert plain(docs[5][1][whole["start"] : whole["end"]]) == plain(items[5][1])
     assert benchmark_matches(frame, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert Passages.of([], 96, 0.1).search(b"some text") == []
+
+
+def test_excerpts_of_long_items(spark):
+    rng = np.random.default_rng(11)
+    kinds = {"long": ["ther", "in", "er", "on", "st"], "short": ["a", "b", "to", "on", "i"]}
+    items = [(i, prose(rng, kinds["short" if i % 5 == 4 else "long"], 90)) for i in range(20)]
+    # made-up text without spaces
+    items.append((20, "".join(chr(0x4E00 + int(c)) for c in rng.integers(0, 3000, 200))))
+    docs, want = [], set()
+    for n in range(400):
+        text, item = prose(rng, kinds["long"], 150), n % 21
+        if n % 3:
+            words = items[item][1].split()
+            size = int(rng.integers(13, 25))
+            at = int(rng.integers(0, max(len(words) - size, 0) + 1))
+            excerpt = " ".join(words[at : at + size]) if item < 20 else words[0][(at := int(rng.integers(0, 170))) : at + 27]
+            if len(excerpt.encode()) >= 40:
+                text = f"{text[:300]} {excerpt} {text[300:]}"
+                want.add((n, item))
+        docs.append((n, text))
+    got = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want
+    # edits close together, in the middle of an item of 96 bytes
+    item = bytes(rng.integers(97, 123, 96, np.uint8))
+    index = Passages.of([(1, item.decode())], 64, 1 / 16)
+    assert index.search(item[:45] + b"######" + item[51:])
