@@ -32,16 +32,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document of the smallest id of each group of near-copies.
 
-    Rows that repeat both id and text are one document. Rows without an id stay.
+    Rows are told apart by id and text, so another text under a copy's id
+    stays. Rows that repeat both are one document. One without an id is kept
+    only if no near-copy has an id.
     """
-    groups = materialized(simhash_groups(docs, shingle=3, bits=2).select("doc_id", "component_id"))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("doc_id"), "text")
+    groups = materialized(simhash_groups(rows.select("doc_id", "text"), shingle=3, bits=2).select("doc_id", "component_id"))
     copies = materialized(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    kept = sized_join(docs, copies, "doc_id", "left_anti")
-    repeated = materialized(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    kept = sized_join(rows.select("doc", "doc_id"), copies, "doc_id", "left_anti")
+    repeated = materialized(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
-        return kept
-    once = sized_join(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return sized_join(kept, repeated, "doc_id", "left_anti").unionByName(once.select(kept.columns))
+        return kept.select("doc.*")
+    once = sized_join(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return sized_join(kept, repeated, "doc_id", "left_anti").unionByName(once).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

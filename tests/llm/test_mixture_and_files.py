@@ -108,6 +108,10 @@ def test_pipeline(spark, tmp_path):
         assert stage(spark, docs, folder).columns == docs.columns
     assert corpus_pipeline.drop_near_copies(spark, docs, folder).where("text like 'copy %'").count() == 1
     assert corpus_pipeline.drop_near_copies(spark, docs, folder).where("doc_id = 3").count() == 1
+    one, two, three = (" ".join(f"{w}{i}" for i in range(30)) for w in ("one", "two", "three"))
+    mixed = spark.createDataFrame([(4, one), (5, one), (5, two), (5, two), (None, one), (None, three), (None, three.upper())], "doc_id long, text string")
+    kept = sorted((r["doc_id"] or 0, r["text"].lower()) for r in corpus_pipeline.drop_near_copies(spark, mixed, folder).collect())
+    assert kept == [(0, three), (4, one), (5, two)]
     leaky = spark.createDataFrame([(None, leak), (7, leak), (7, "clean"), (8, None)], "doc_id long, text string")
     assert {tuple(r) for r in corpus_pipeline.drop_benchmark_leaks(spark, leaky, folder).collect()} == {(7, "clean"), (8, None)}
     out = corpus_pipeline.run(spark, folder)
