@@ -18,6 +18,15 @@ TEMPLATES = [
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License, either version 3 of the License, or any later version."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -25,7 +34,10 @@ TEMPLATES = [
     ("proprietary", "All rights reserved."),
 ]
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|copyright)([._-][^/]*)?$"
-NOTICE = r"(?i)licen[cs]e|copyright|all rights reserved|permission is hereby|redistribut|free software"
+NOTICE = r"(?i)licen[cs]e|copyright|all rights reserved|permission is hereby|permission to use|hereby granted|redistribut|free software|public domain"
+_NAME = r"\(*[a-z0-9][a-z0-9.+-]*\)*"
+#: A tag that names the licence; only closing marks of a comment may follow on its line.
+TAG = rf"(?im)SPDX-License-Identifier:[ \t]*({_NAME}(?:[ \t]+(?:and|or|with)[ \t]+{_NAME})*)[ \t]*(?:\*/|-->)?[ \t\r]*$"
 
 
 def license_templates(spark: SparkSession) -> DataFrame:
@@ -74,10 +86,12 @@ def score_notices(notices: DataFrame, templates: DataFrame, least: float) -> Dat
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least: float = 0.6) -> DataFrame:
     """Licence of every row of ``files`` (``path`` with ``/`` between directories, and ``text``).
 
-    Every line of a file that reads like a licence notice is compared with the
+    Lines of a file that read like a licence notice are compared with the
     templates by TF-IDF cosine, and a licence file (``LICENSE``, ``COPYING`` and
-    the like) as a whole too. Equal notices are compared once. A file takes its
-    best match of ``least`` or more. One without a match inherits from the
+    the like) as a whole too. Adjoining lines are one notice, since licences
+    share their first lines; each line counts alone only if they match nothing
+    together. Equal notices are compared once. A file takes the licence that an
+    SPDX tag names, or else its best match of ``least`` or more. One without a match inherits from the
     licence files of the nearest directory above it, its own directory first;
     the best match wins where a directory has several.
 
@@ -87,17 +101,24 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least: f
     """
     files = files.select("path", "text", F.coalesce("path", F.concat(F.lit("\n"), F.xxhash64("text"))).alias("file"))
     named = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
-    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(NOTICE))
+    lines = F.transform(F.split("text", "\n"), lambda x: F.when(x.rlike(NOTICE), x).otherwise(""))
+    blocks = F.filter(F.split(F.btrim(F.array_join(lines, "\n"), F.lit("\n")), "\n{2,}"), lambda x: x != "")
+    part = lambda whole: lambda x: F.struct(F.lit(whole).alias("whole"), x.alias("notice"))
+    alone = lambda x: F.transform(F.array(x), part(True))
+    block = lambda x, parts: F.struct(F.xxhash64(x).alias("block"), parts.alias("parts"))
+    notices = F.transform(blocks, lambda x: block(x, F.concat(alone(x), F.transform(F.array_except(F.split(x, "\n"), F.array(x)), part(False)))))
     found = materialized(
         files.where(F.col("text").rlike(NOTICE) | named)
-        .select("file", named.alias("named"), F.explode(F.array_distinct(F.when(named, F.concat(lines, F.array("text"))).otherwise(lines))).alias("notice"))
+        .select("file", named.alias("named"), F.inline(F.array_distinct(F.when(named, F.concat(notices, F.array(block(F.col("text"), alone(F.col("text")))))).otherwise(notices))))
+        .select("file", "named", "block", F.inline("parts"))
         .where("notice is not null")
     )
-    texts = found.groupBy("notice").agg(F.count(F.lit(1)).alias("files"))
-    scored = materialized(score_notices(texts, templates or license_templates(files.sparkSession), least))
-    own = materialized(
-        sized_join(found, scored, "notice", "inner").groupBy("file", "named").agg(F.max(F.struct("score", "license")).alias("own"))
-    )
+    texts = materialized(found.groupBy("notice").agg(F.count(F.lit(1)).alias("files")).withColumn("tag", F.regexp_extract("notice", TAG, 1)))
+    tagged = texts.where("tag <> ''").select("notice", F.lit(True).alias("tagged"), F.col("tag").alias("license"), F.lit(1.0).alias("score"))
+    alike = score_notices(texts.where("tag = ''").drop("tag"), templates or license_templates(files.sparkSession), least)
+    scored = materialized(tagged.unionByName(alike.withColumn("tagged", F.lit(False))))
+    best = sized_join(found, scored, "notice", "inner").groupBy("file", "named", "block").agg(F.max(F.struct("tagged", "whole", "score", "license")).alias("best"))
+    own = materialized(best.groupBy("file", "named").agg(F.max(F.struct("best.tagged", "best.score", "best.license")).alias("own")))
     above = materialized(
         own.where("named").groupBy(_directory("file").alias("above")).agg(F.max("own").alias("given"))
     )

@@ -81,6 +81,22 @@ def test_licenses(spark):
     assert scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+def test_license_headers(spark):
+    # made-up files with the usual headers
+    gnu = "/* This {0} is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {1}General Public License as published by\n * the Free Software Foundation; either version {2} of the License, or\n * (at your option) any later version. */\nint x;"
+    want = {
+        "GPL-2.0": gnu.format("program", "", 2), "GPL-3.0": gnu.format("program", "", 3), "AGPL-3.0": gnu.format("program", "Affero ", 3),
+        "LGPL-2.1": gnu.format("library", "Lesser ", 2.1), "LGPL-3.0": gnu.format("library", "Lesser ", 3),
+        "ISC": "# Permission to use, copy, modify, and/or distribute this software for any\n# purpose with or without fee is hereby granted, provided that the above\n# copyright notice and this permission notice appear in all copies.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC0-1.0": "To the extent possible under law, the author has waived all copyright\nand related or neighboring rights to this work.",
+        "BSD-2-Clause": "// Copyright A. All rights reserved.\n// SPDX-License-Identifier: BSD-2-Clause\n", "(MIT OR Apache-2.0)": "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */",
+    }
+    files = spark.createDataFrame([(f"{i}/a.c", text) for i, text in enumerate(want.values())], "path string, text string")
+    got = {int(r["path"].split("/")[0]): r["license"] for r in scan_licenses(files).collect()}
+    assert [got[i] for i in range(len(want))] == list(want)
+
+
 def test_url_filter(spark):
     day = lambda n: dt.date(2024, 1, n)
     entries = spark.createDataFrame([
