@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.decontamination import benchmark_matches
 from payrisk.llm.embeddings import embedding_groups
+from payrisk.llm.exactdedup import exact_duplicates
 from payrisk.llm.language import language, learn_centroids
 from payrisk.llm.linededup import remove_boilerplate
 from payrisk.llm.mixing import mix
+from payrisk.llm.resampling import resample
 from payrisk.llm.sharding import shard_documents
 from payrisk.llm.simhash import simhash_groups
 from payrisk.llm.toxicity import learn_grammar, toxicity
@@ -79,3 +81,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that eight or more sources share."""
     return remove_boilerplate(read(spark, folder, "documents"), sites=8)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with equal texts, and the one of each group that stays."""
+    return exact_duplicates(read(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A twentieth of the documents, drawn to read like the benchmark."""
+    return resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
