@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from payrisk.jobs import deliveries, explore, models, sampling, streams, warehouse
+from payrisk.jobs import deliveries, explore, models, outlook, sampling, streams, warehouse
 
 JOBS = {
     "ingest_payments": warehouse.ingest_payments,
@@ -92,6 +92,13 @@ JOBS = {
     "stream_client_totals": streams.stream_client_totals,
     "risky_client_alerts": streams.risky_client_alerts,
     "stream_monthly_defaults_by_type": streams.stream_monthly_defaults_by_type,
+    "missed_payment_runs": outlook.missed_payment_runs,
+    "contract_vintages": outlook.contract_vintages,
+    "payment_versions": outlook.payment_versions,
+    "early_warnings": outlook.early_warnings,
+    "ranked_clients": outlook.ranked_clients,
+    "backtest_risk_tiers": outlook.backtest_risk_tiers,
+    "ordered_payments": outlook.ordered_payments,
 }
 
 KEYS = {
@@ -181,4 +188,11 @@ KEYS = {
     "stream_client_totals": ["client_id"],
     "risky_client_alerts": ["transaction_id"],
     "stream_monthly_defaults_by_type": ["entity_type", "month_start"],
+    "missed_payment_runs": ["first_transaction_id"],
+    "contract_vintages": ["vintage", "months_on_book"],
+    "payment_versions": ["transaction_id", "version"],
+    "early_warnings": ["transaction_id"],
+    "ranked_clients": ["client_id"],
+    "backtest_risk_tiers": ["risk_level"],
+    "ordered_payments": ["transaction_id"],
 }

@@ -13,6 +13,7 @@ from payrisk.jobs.common import RUN_DATE, Job
 from payrisk.plans import cleaning, history, risk
 from payrisk.plans.analysis import analysis_rows, read_analysis_csv, write_analysis_csv
 from payrisk.plans.history import history_slices
+from payrisk.sources.files import read_clients, read_payments
 from payrisk.sources.warehouse import Warehouse
 
 FACT_COLUMNS = [
@@ -104,6 +105,13 @@ def fct_clients_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.warehouse.replace_table(rows, "fct_clients_risks")
 
 
+def risks_from_csv(spark: SparkSession, payments: str, clients: str, rules: DataFrame, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """The risk table straight from delivered CSV files, whose quoted fields may hold line breaks."""
+    lines = read_payments(spark, payments, "csv_multiline")
+    register = cleaning.resolve_clients(read_clients(spark, clients, "csv_multiline"))
+    return risk.clients_risks(cleaning.clean_payments(lines), cleaning.dim_clients(register, as_of), rules)
+
+
 def fct_clients_risks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk table with approximate percentile cuts, for very many clients."""
     job = Job(spark, data_dir)

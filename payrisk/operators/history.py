@@ -3,7 +3,7 @@
 A plain window partitioned by the key sorts every row of a key in one task;
 one client holding a third of all lines would then be a third of the data in a
 single task. Here each key whose row count exceeds ``slice_rows`` is cut into
-slices by ranges of the order column. Each slice gets its own window (local
+slices at quantiles of the order column. Each slice gets its own window (local
 running sums); the slices' totals, a table bounded by the number of slices,
 are summed in slice order and broadcast back as offsets. Keys below the
 threshold form a single slice and skip the offset step.
@@ -30,7 +30,8 @@ HOT = "_hot"
 class SlicePlan:
     """How the rows of each key are cut into slices.
 
-    ``hot`` maps each hot key to (first order value, last order value, slices).
+    ``hot`` maps each hot key to its cuts in ascending order: the last order
+    value of every slice but the last.
     """
 
     key: str
@@ -40,7 +41,7 @@ class SlicePlan:
 
     @property
     def slices(self) -> int:
-        return sum(v[2] for v in self.hot.values())
+        return sum(len(cuts) + 1 for cuts in self.hot.values())
 
 
 def default_slice_rows(total_rows: int, parallelism: int) -> int:
@@ -53,60 +54,51 @@ def default_slice_rows(total_rows: int, parallelism: int) -> int:
 
 
 def plan_slices(df: DataFrame, key: str, order_col: str, slice_rows: int | None = None) -> SlicePlan:
-    """Find the hot keys of ``df`` and the order range of each.
+    """Find the hot keys of ``df`` and cut each at quantiles of its order values.
 
-    Runs one aggregation of two columns. Only keys with more than
-    ``slice_rows`` rows reach the driver, so there are at most
-    ``2 * rows / slice_rows`` slices: by default eight for each task that can
-    run at once, however large the data. Their offsets are safe to broadcast.
+    The slices are about equally full, however unevenly the values lie. Only
+    keys with more than ``slice_rows`` rows reach the driver, so there are at
+    most ``2 * rows / slice_rows`` slices: by default eight for each task that
+    can run at once, however large the data. Their offsets are safe to broadcast.
     """
     spark = df.sparkSession
     if slice_rows is None:
         total = df.count()
         slice_rows = default_slice_rows(total, spark.sparkContext.defaultParallelism)
-    stats = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))
-        .where(F.col("n") > slice_rows)
-    )
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > slice_rows).collect()
+    slices = {r[key]: math.ceil(r["n"] / slice_rows) for r in counts}
+    if not slices:
+        return SlicePlan(key, order_col, slice_rows, {})
+    most = max(slices.values())
+    steps = F.percentile_approx(order_col, [i / most for i in range(1, most)], max(10_000, 20 * most))
+    wanted = F.broadcast(spark.createDataFrame([(k,) for k in slices], T.StructType([df.schema[key]])).withColumnRenamed(key, "_wanted"))
+    found = df.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi").groupBy(key).agg(steps.alias("steps")).collect()
     hot = {}
-    for r in stats.collect():
-        hot[r[key]] = (int(r["lo"]), int(r["hi"]), int(math.ceil(r["n"] / slice_rows)))
+    for r in found:
+        n = slices[r[key]]
+        hot[r[key]] = sorted({int(r["steps"][math.ceil(i * most / n) - 1]) for i in range(1, n)})
     return SlicePlan(key, order_col, slice_rows, hot)
 
 
-def _hot_frame(spark, plan: SlicePlan, key_type: T.DataType) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField(plan.key, key_type),
-            T.StructField("_lo", T.LongType()),
-            T.StructField("_hi", T.LongType()),
-            T.StructField("_n", T.LongType()),
-        ]
-    )
-    rows = [(k, lo, hi, n) for k, (lo, hi, n) in plan.hot.items()]
-    return spark.createDataFrame(rows, schema)
+def _cuts_below(value: Column, most: int) -> Column:
+    """How many of the sorted ``_cuts`` (at most ``most``) lie below ``value``, by binary search."""
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(most.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get("_cuts", at + step - 1) < value, at + step).otherwise(at))
 
 
 def assign_slices(df: DataFrame, plan: SlicePlan) -> DataFrame:
-    """Add ``_slice`` (0 for ordinary keys) and ``_hot`` to each row.
-
-    A hot key's order range is cut into equal widths; ids that grow with
-    arrival make these slices about equally full.
-    """
-    spark = df.sparkSession
+    """Add ``_slice`` (0 for ordinary keys) and ``_hot`` to each row."""
     if not plan.hot:
         return df.withColumn(SLICE, F.lit(0)).withColumn(HOT, F.lit(False))
-    key_type = df.schema[plan.key].dataType
-    hot = F.broadcast(_hot_frame(spark, plan, key_type))
-    joined = df.join(hot, df[plan.key].eqNullSafe(hot[plan.key]), "left").drop(hot[plan.key])
-    width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col("_n")
-    pos = F.floor((F.col(plan.order_col) - F.col("_lo")).cast("double") / width).cast("int")
-    sl = F.when(F.col("_n").isNotNull(), F.least(F.greatest(pos, F.lit(0)), (F.col("_n") - 1).cast("int")))
+    schema = T.StructType([T.StructField("_key", df.schema[plan.key].dataType), T.StructField("_cuts", T.ArrayType(T.LongType()))])
+    cuts = F.broadcast(df.sparkSession.createDataFrame(list(plan.hot.items()), schema))
+    most = max(len(c) for c in plan.hot.values())
+    place = _cuts_below(F.col(plan.order_col), most) if most else F.lit(0)
     return (
-        joined.withColumn(SLICE, F.coalesce(sl, F.lit(0)))
-        .withColumn(HOT, F.col("_n").isNotNull())
-        .drop("_lo", "_hi", "_n")
+        df.join(cuts, F.col(plan.key).eqNullSafe(F.col("_key")), "left")
+        .withColumn(HOT, F.col("_cuts").isNotNull())
+        .withColumn(SLICE, F.when(F.col(HOT), place).otherwise(F.lit(0)))
+        .drop("_key", "_cuts")
     )
 
 

@@ -12,12 +12,9 @@ from payrisk.operators.history import SlicePlan
 from payrisk.operators.joins import lookup_join
 from payrisk.plans.cleaning import as_of_year
 from payrisk.plans.history import history_slices, payment_history
-from payrisk.sources.files import read_csv_by_name
+from payrisk.sources.files import read_csv_by_name, write_csv_folder
 from payrisk.sources.schemas import ANALYSIS
 
-CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
-
-
 def analysis_rows(
     payments: DataFrame,
     clients: DataFrame,
@@ -43,24 +40,9 @@ def analysis_rows(
     return joined.select(*[f.name for f in ANALYSIS.fields])
 
 
-def _csv_options(writer_or_reader):
-    return (
-        writer_or_reader.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", CSV_TIMESTAMP)
-        .option("encoding", "UTF-8")
-        .option("escape", '"')
-    )
-
-
 def write_analysis_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows as a new CSV folder with a header.
-
-    Values keep their spaces; doubles are written in a form that reads back
-    to the same double.
-    """
-    _csv_options(rows.write).csv(path)
+    """Write the rows as a new CSV folder with a header."""
+    write_csv_folder(rows, path)
 
 
 def read_analysis_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -68,4 +50,4 @@ def read_analysis_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Raises ``MissingColumnsError`` when the header lacks a declared column.
     """
-    return read_csv_by_name(spark, path, ANALYSIS, ts_format=CSV_TIMESTAMP)
+    return read_csv_by_name(spark, path, ANALYSIS)

@@ -14,13 +14,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payrisk.operators.persist import reuse
 from payrisk.sources import schemas
 
 
+CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
+
+
 class MissingColumnsError(ValueError):
     """A delivered file lacks columns of its declared schema."""
 
@@ -39,14 +43,16 @@ def read_csv_by_name(
     path: str,
     schema: T.StructType,
     required: list[str] | None = None,
-    ts_format: str = "yyyy-MM-dd HH:mm:ss",
+    ts_format: str = CSV_TIMESTAMP,
     multiline: bool = True,
+    place: str | None = None,
 ) -> DataFrame:
     """Read a CSV folder or file with a header, binding columns by header name.
 
-    Spaces inside values are kept, empty fields are NULL, and a header that
-    lacks one of the ``required`` columns (all declared columns by default)
-    raises ``MissingColumnsError``.
+    Spaces inside values are kept, empty fields are NULL and quoted empty ones
+    are empty text. A header that lacks one of the ``required`` columns (all
+    declared columns by default) raises ``MissingColumnsError``. ``place``
+    names a further column with each record's file, block and order in it.
     """
     raw = (
         spark.read.option("header", True)
@@ -70,9 +76,30 @@ def read_csv_by_name(
             cols.append(_cast_text(field.name, field.dataType, ts_format).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    if place:
+        found = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")]
+        cols.append(F.struct(*found, F.monotonically_increasing_id().alias("row")).alias(place))
     return raw.select(*cols)
 
 
+def write_csv_folder(rows: DataFrame, path: str) -> None:
+    """Write the rows as a new CSV folder, each file with a header.
+
+    Values read back as they were by :func:`read_csv_by_name`: NULL and empty
+    text stay distinct, text keeps its spaces, quotes and line breaks, and
+    doubles are written so that they parse to the same double.
+    """
+    (
+        rows.write.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", CSV_TIMESTAMP)
+        .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .csv(path)
+    )
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
@@ -90,14 +117,23 @@ def read_payments(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def read_clients(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The clients file as delivered, with each line's position in the file.
 
-    A CSV without a ``source_line`` column gets one from
-    ``monotonically_increasing_id``, which grows with the line's position for
-    a single delivered file (its splits are numbered in byte order).
+    The records of a CSV without a ``source_line`` column are numbered in file
+    order. The parts of a folder follow each other by name, whatever their
+    sizes and the tasks that read them.
     """
-    df = _read(spark, path, schemas.CLIENTS, fmt)
-    if fmt != "parquet":
-        df = df.withColumn("source_line", F.coalesce(F.col("source_line"), F.monotonically_increasing_id()))
-    return df
+    if fmt == "parquet":
+        return _read(spark, path, schemas.CLIENTS, fmt)
+    required = [f.name for f in schemas.CLIENTS.fields if f.name != "source_line"]
+    lines = reuse(read_csv_by_name(spark, path, schemas.CLIENTS, required, multiline=fmt == "csv_multiline", place="_place"))
+    # a block's records have successive numbers; one row a block is kept
+    blocks = lines.groupBy("_place.file", "_place.block").agg(F.count(F.lit(1)).alias("_n"), F.min("_place.row").alias("_first"))
+    earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(
+        F.col("file").alias("_file"), F.col("block").alias("_block"), (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    same = (F.col("_place.file") == F.col("_file")) & (F.col("_place.block") == F.col("_block"))
+    numbered = lines.join(F.broadcast(starts), same).withColumn(
+        "source_line", F.coalesce("source_line", F.col("_place.row") + F.col("_shift") + 1))
+    return numbered.select(*schemas.CLIENTS.fieldNames())
 
 
 def read_risk_rules(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -61,6 +61,8 @@ CLEAN_PAYMENTS = T.StructType(
     ]
 )
 
+ORDERED_PAYMENTS = T.StructType([T.StructField("position", T.LongType())] + CLEAN_PAYMENTS.fields)
+
 HISTORY_COLUMNS = [
     "total_amount_paid_before",
     "avg_amount_per_transaction_before",
