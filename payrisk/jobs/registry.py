@@ -99,6 +99,7 @@ JOBS = {
     "ranked_clients": outlook.ranked_clients,
     "backtest_risk_tiers": outlook.backtest_risk_tiers,
     "ordered_payments": outlook.ordered_payments,
+    "delivery_refresh": deliveries.delivery_refresh,
 }
 
 KEYS = {
@@ -195,4 +196,5 @@ KEYS = {
     "ranked_clients": ["client_id"],
     "backtest_risk_tiers": ["risk_level"],
     "ordered_payments": ["transaction_id"],
+    "delivery_refresh": ["delivery_no"],
 }

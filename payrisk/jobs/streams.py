@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.jobs.common import Job
+from payrisk.jobs.deliveries import range_width
 from payrisk.plans import risk
 from payrisk.sources import schemas
 from payrisk.sources.warehouse import Warehouse, database_for
@@ -35,7 +36,7 @@ def stream_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed deliveries applied to the payments, highest delivery winning."""
     job = Job(spark, data_dir)
     lines = S.line_stream(spark, data_dir, "payment_deliveries*.parquet", schemas.DELIVERIES)
-    return S.delivery_upsert_stream(lines, job.payments(), _stream_warehouse(spark, data_dir))
+    return S.delivery_upsert_stream(lines, job.payments(), _stream_warehouse(spark, data_dir), range_width(job.raw_payments()))
 
 
 def stream_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:

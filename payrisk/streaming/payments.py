@@ -8,15 +8,18 @@ query neither loses nor repeats lines:
   (``dropDuplicates`` on the transaction id, no watermark, so no line is
   dropped for being late) and new lines go to a Parquet file sink, whose
   commit log makes the appends exactly-once;
-* delivery upserts and client totals: each batch appends its rows to a log,
-  which is merged into the stored table at the end of the run. The merge takes
-  a maximum, so rows that a replayed batch appends again change nothing;
+* delivery upserts: each batch is merged into the stored table, of which it
+  rewrites only the id ranges it touches. The merge takes a maximum, so a
+  replayed batch changes nothing;
+* client totals: each batch replaces the sums of the contracts it changed, and
+  the totals follow from the sums. A replayed batch brings the same sums;
 * alerts: a stream-static join of new default lines with the stored risk
   table;
 * monthly defaults: a streaming aggregation without watermark, its whole
   (small) result stored as a new version of the table after each batch.
 
-Every sink is a table of the catalog. Copies are recognised however late they
+Every sink is a table of the catalog from the start, and current after each
+batch. Copies are recognised however late they
 come, so the state holds every transaction id: large runs need the RocksDB
 state store (``spark.sql.streaming.stateStore.providerClass``).
 """
@@ -26,18 +29,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQueryListener
 
 from payrisk.functions import epoch_to_ntz, is_default, month_start, nan_to_null
 from payrisk.operators.joins import lookup_join
 from payrisk.plans.cleaning import CLEAN_PAYMENT_COLUMNS
-from payrisk.plans.deliveries import MERGED_COLUMNS, latest_lines, normalize_deliveries
+from payrisk.plans.deliveries import MERGED_COLUMNS, id_range, upsert
 from payrisk.plans.risk import SUMMABLE, contract_totals, sum_contracts
-from payrisk.sources import schemas
+from payrisk.sources.buckets import BucketedTable
 from payrisk.sources.warehouse import Warehouse
 
-BATCH = "batch_id"
-
-
 def line_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """Lines of the Parquet files of ``folder`` whose names match the glob
     ``name``, as a stream; files added later are read by later batches."""
@@ -64,11 +65,33 @@ def _run(writer, checkpoint: str):
     return q
 
 
-def _logged(wh: Warehouse, path: str, schema: str) -> DataFrame:
-    """Rows that all batches appended to ``path`` (none before the first batch)."""
-    if not wh._fs_exists(path):
-        return wh.spark.createDataFrame([], schema)
-    return wh.spark.read.schema(schema).parquet(path)
+class _Refresh(StreamingQueryListener):
+    """Lets readers of a table see each batch that a file sink has committed."""
+
+    def __init__(self, wh: Warehouse, table: str):
+        self.wh, self.table = wh, table
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.wh.spark.catalog.refreshTable(self.wh.name(self.table))
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+def _append(rows: DataFrame, wh: Warehouse, table: str) -> DataFrame:
+    """Append a stream of rows to ``table``, which is in the catalog before the first batch."""
+    path = wh.ensure().path(table)
+    wh.register(table, path, rows.schema)
+    refresh = _Refresh(wh, table)
+    wh.spark.streams.addListener(refresh)
+    try:
+        _run(rows.writeStream.format("parquet").outputMode("append").option("path", path), f"{path}_checkpoint")
+    finally:
+        wh.spark.streams.removeListener(refresh)
+    return wh.register(table, path, rows.schema)
 
 
 # -- ingest --------------------------------------------------------------------------------
@@ -76,65 +99,55 @@ def _logged(wh: Warehouse, path: str, schema: str) -> DataFrame:
 
 def ingest_stream(lines: DataFrame, wh: Warehouse, table: str = "raw_payments") -> DataFrame:
     """Append each transaction's first arriving line to ``table``."""
-    unique = clean_lines(lines).dropDuplicates(["transaction_id"])
-    path = wh.ensure().path(table)
-    writer = unique.writeStream.format("parquet").outputMode("append").option("path", path)
-    _run(writer, f"{path}_checkpoint")
-    return wh.register(table, path, unique.schema).select(*CLEAN_PAYMENT_COLUMNS)
+    return _append(clean_lines(lines).dropDuplicates(["transaction_id"]), wh, table).select(*CLEAN_PAYMENT_COLUMNS)
 
 
 # -- delivery upserts --------------------------------------------------------------------------
 
-_MERGED_SCHEMA = "transaction_id bigint, contract_id bigint, client_id bigint, payment_amt double, payment_code string, transaction_datetime timestamp_ntz, delivery_no int"
-
 
-def delivery_upsert_stream(deliveries: DataFrame, payments: DataFrame, wh: Warehouse, table: str = "payments_merged") -> DataFrame:
-    """Apply streamed delivery lines to ``payments`` (clean, one per id) and store
-    the result as ``table``; the highest delivery number wins whatever the
-    arrival order.
+def delivery_upsert_stream(deliveries: DataFrame, payments: DataFrame, wh: Warehouse, width: int, table: str = "payments_upserted") -> DataFrame:
+    """Apply streamed delivery lines to ``payments`` (clean, one per id) in the
+    stored ``table``; the highest delivery number wins whatever the arrival order.
 
-    Each batch appends its best line per id to a log. A lower delivery arriving
-    later never wins because the merge takes the maximum.
+    The table is kept in ranges of ``width`` ids. After each batch it holds one
+    line per transaction id.
     """
-    log = wh.ensure().path(f"{table}_deliveries")
+    stored = BucketedTable(wh, table, id_range)
+    if not stored.started:
+        stored.replace(payments.select(*CLEAN_PAYMENT_COLUMNS, F.lit(None).cast("int").alias("delivery_no")), None, size=width)
 
     def write(batch: DataFrame, batch_id: int):
-        latest_lines(normalize_deliveries(batch)).write.mode("append").parquet(log)
+        touched = stored.buckets_of(batch)
+        if touched:
+            stored.replace(upsert(stored.rows(touched), batch), touched)
 
-    _run(deliveries.writeStream.foreachBatch(write), f"{log}_checkpoint")
-    applied = _logged(wh, log, _MERGED_SCHEMA).select(*MERGED_COLUMNS)
-    base = payments.select(*CLEAN_PAYMENT_COLUMNS).withColumn("delivery_no", F.lit(None).cast("int"))
-    return wh.replace_table(latest_lines(base.unionByName(applied)), table)
+    _run(deliveries.writeStream.foreachBatch(write), f"{wh.path(table)}_checkpoint")
+    return stored.rows().select(*MERGED_COLUMNS)
 
 
 # -- running client totals ---------------------------------------------------------------------
 
-_CONTRACTS_SCHEMA = (
-    "client_id bigint, contract_id bigint, _paid_sum decimal(38,8), _paid_n bigint, num_payments bigint, "
-    "num_defaults bigint, _dflt_sum decimal(38,8), batch_id bigint"
-)
-
 
 def client_totals_stream(lines: DataFrame, wh: Warehouse, table: str = "client_totals") -> DataFrame:
     """Keep per-client lifetime totals current as lines arrive.
 
     The state holds the running sums of every client and contract, over the
-    first copy of each line. A batch appends the sums that it changed to a log,
-    so its cost follows its own lines, not those that came before. The newest
-    sums of each contract add up to the client's totals, stored as ``table``.
+    first copy of each line. A batch brings the sums that it changed; they
+    replace the stored ones, and the totals are added up from these.
     """
-    log = wh.ensure().path(f"{table}_contracts")
+    contracts = f"{table}_contracts"
     sums = contract_totals(clean_lines(lines).dropDuplicates(["transaction_id"]))
+    wh.load_if_absent(wh.spark.createDataFrame([], sums.schema), contracts)
+    wh.load_if_absent(sum_contracts(wh.table(contracts)), table)
 
     def write(batch: DataFrame, batch_id: int):
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(log)
+        both = wh.table(contracts).withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
+        newest = both.groupBy("client_id", "contract_id").agg(F.max_by(F.struct(*SUMMABLE), "_new").alias("sums"))
+        stored = wh.replace_table(newest.select("client_id", "contract_id", "sums.*"), contracts)
+        wh.replace_table(sum_contracts(stored), table)
 
-    _run(sums.writeStream.outputMode("update").foreachBatch(write), f"{log}_checkpoint")
-    newest = (
-        _logged(wh, log, _CONTRACTS_SCHEMA).groupBy("client_id", "contract_id")
-        .agg(F.max_by(F.struct(*SUMMABLE), BATCH).alias("sums")).select("client_id", "contract_id", "sums.*")
-    )
-    return wh.replace_table(sum_contracts(newest), table)
+    _run(sums.writeStream.outputMode("update").foreachBatch(write), f"{wh.path(table)}_checkpoint")
+    return wh.table(table)
 
 
 # -- alerts ------------------------------------------------------------------------------------
@@ -142,14 +155,12 @@ def client_totals_stream(lines: DataFrame, wh: Warehouse, table: str = "client_t
 
 def risky_alert_stream(lines: DataFrame, risks: DataFrame, wh: Warehouse, table: str = "risky_client_alerts") -> DataFrame:
     """One alert per new default line of a client tiered High or Critical."""
-    path = wh.ensure().path(table)
     risky = risks.where(F.col("risk_level").isin("High", "Critical")).select("client_id", "risk_level", "risk_score")
     defaults = clean_lines(lines).dropDuplicates(["transaction_id"]).where(is_default())
     alerts = lookup_join(defaults, risky, "client_id", "inner").select(
         "transaction_id", "client_id", "transaction_datetime", "payment_amt", "risk_level", "risk_score"
     )
-    _run(alerts.writeStream.format("parquet").outputMode("append").option("path", path), f"{path}_checkpoint")
-    return wh.register(table, path, alerts.schema)
+    return _append(alerts, wh, table)
 
 
 # -- monthly defaults ---------------------------------------------------------------------------

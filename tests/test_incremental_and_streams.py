@@ -6,12 +6,21 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from payrisk.jobs import deliveries, streams, warehouse
-from tests.oracle import assert_matches
+from payrisk.jobs import deliveries, streams
+from payrisk.jobs.deliveries import merge_payment_deliveries
 from payrisk.jobs.sql import statements
-from payrisk.sources.warehouse import database_for
+from payrisk.plans.cleaning import clean_payments
+from payrisk.plans.deliveries import merge_deliveries
+from payrisk.plans.risk import client_totals
+from payrisk.sources import schemas
+from payrisk.sources.buckets import BucketedTable
+from payrisk.sources.warehouse import Warehouse, database_for
+from payrisk.streaming import payments as S
+from tests.oracle import assert_matches
 
 
 def _copy_tables(src, dst, names):
@@ -89,4 +98,89 @@ def test_restarted_alerts_and_upserts_repeat_nothing(spark, scratch, sf001):
     assert sorted(streams.stream_delivery_upsert(spark, folder).collect(), key=str) == sorted(merged, key=str)
     database = database_for(folder, streams.STREAM_DATABASE)
     assert spark.table(f"{database}.risky_client_alerts").count() == alerts
-    assert spark.table(f"{database}.payments_merged").count() == len(merged)
+    assert spark.table(f"{database}.payments_upserted").count() == len(merged)
+
+
+def _arrive(rows, scratch, folder, name, at):
+    """One more file of the stream, newer than the earlier ones."""
+    part = os.path.join(scratch, f"part-{name}")
+    rows.coalesce(1).write.parquet(part)
+    file = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+    os.makedirs(folder, exist_ok=True)
+    place = os.path.join(folder, f"{name}.parquet")
+    shutil.copy(os.path.join(part, file), place)
+    os.utime(place, (1_600_000_000 + 100 * at,) * 2)
+
+
+def test_tables_are_current_after_every_batch(spark, scratch, sf001, monkeypatch):
+    payments, sent = spark.read.parquet(f"{sf001}/payments.parquet"), spark.read.parquet(f"{sf001}/payment_deliveries.parquet")
+    folder, order = os.path.join(scratch, "batches"), [3, 1, 4, 2]
+    for at, number in enumerate(order):
+        _arrive(sent.where(F.col("delivery_no") == number), scratch, folder, f"sent-{at}", at)
+    for at in range(3):
+        _arrive(payments.where(F.col("transaction_id") % 3 >= 2 - at), scratch, folder, f"lines-{at}", at)
+    wh = Warehouse(spark, "batch_check")
+    seen, plain = [], DataStreamWriter.foreachBatch
+
+    def watched(table):
+        """After each batch, keep what the table holds by its name."""
+        monkeypatch.setattr(DataStreamWriter, "foreachBatch", lambda writer, write: plain(
+            writer, lambda batch, i: (write(batch, i), seen.append(spark.table(f"batch_check.{table}").collect()))))
+
+    def same(found, want):
+        assert sorted(map(str, found)) == sorted(map(str, want))
+
+    clean = clean_payments(payments)
+    watched("payments_upserted")
+    stream = S.line_stream(spark, folder, "sent-*.parquet", schemas.DELIVERIES, files_per_batch=1)
+    last = S.delivery_upsert_stream(stream, clean, wh, width=10_000)
+    assert len(seen) == 4
+    for n, found in enumerate(seen, 1):
+        want = merge_deliveries(payments, sent.where(F.col("delivery_no").isin(order[:n])))
+        same([r[:7] for r in found], [tuple(r) for r in want.collect()])
+    same(last.collect(), merge_deliveries(payments, sent).collect())
+
+    seen.clear()
+    watched("client_totals")
+    S.client_totals_stream(S.line_stream(spark, folder, "lines-*.parquet", schemas.PAYMENTS, files_per_batch=1), wh)
+    assert len(seen) == 3
+    for at, found in enumerate(seen):
+        same(found, client_totals(clean.where(F.col("transaction_id") % 3 >= 2 - at)).select(*found[0].__fields__).collect())
+
+    # the ingested table exists before the first line, and a restart goes on where the first run stopped
+    for at in range(3):
+        lines = S.line_stream(spark, folder, f"lines-[0-{at}].parquet", schemas.PAYMENTS)
+        S.ingest_stream(lines, wh)
+        same(spark.table("batch_check.raw_payments").collect(), clean.where(F.col("transaction_id") % 3 >= 2 - at).collect())
+
+
+def test_a_stopped_refresh_goes_on(spark, scratch, sf001, monkeypatch):
+    whole = deliveries.delivery_refresh(spark, sf001, "refresh_whole").collect()
+    assert [r["delivery_no"] for r in sorted(whole)] == [1, 2, 3, 4]
+    assert all(r["transactions"] == r["new_transactions"] + r["changed_transactions"] + r["unchanged_transactions"] for r in whole)
+    assert sum(r["clients_raised"] + r["clients_lowered"] for r in whole) > 0
+    deliveries.delivery_refresh(spark, sf001, "refresh_parts", last=1)
+    # the next run stops when the lines of delivery 2 are merged, but not yet reported
+    with monkeypatch.context() as stop:
+        stop.setattr(deliveries, "tier_moves", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            deliveries.delivery_refresh(spark, sf001, "refresh_parts")
+    assert sorted(deliveries.delivery_refresh(spark, sf001, "refresh_parts").collect()) == sorted(whole)
+    assert sorted(deliveries.delivery_refresh(spark, sf001, "refresh_parts").collect()) == sorted(whole)
+    merged = merge_payment_deliveries(spark, sf001, "refresh_check").drop("delivery_no")
+    stored = spark.table("refresh_parts.payments_current").select(*merged.columns)
+    assert sorted(stored.collect(), key=str) == sorted(merged.collect(), key=str)
+
+
+def test_a_new_session_finds_the_table(spark, scratch):
+    wh = Warehouse(spark, "bucket_check")
+    open_table = lambda: BucketedTable(wh, "t", lambda width: F.floor(F.col("id") / width))
+    rows = lambda *ids: spark.createDataFrame([(i, str(i)) for i in ids], "id long, name string")
+    table = open_table()
+    table.replace(rows(1, 2, 11, 21), None, [7], size=10)
+    table.replace(rows(12, 31), [1, 2, 3], [8])
+    assert sorted(r["id"] for r in spark.table("bucket_check.t").collect()) == [1, 2, 12, 31]
+    spark.sql("DROP TABLE bucket_check.t")  # what a new session's catalog lacks
+    again = open_table()
+    assert sorted(r["id"] for r in spark.table("bucket_check.t").collect()) == [1, 2, 12, 31]
+    assert again.notes == {7, 8} and again.buckets_of(rows(5, 95)) == [0, 9]
