@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ from payrisk.jobs.common import Job
 from payrisk.jobs.warehouse import analysis
 from payrisk.operators import knn, metrics, sampling
 from payrisk.operators.joins import lookup_join
+from payrisk.operators.persist import reuse
+from payrisk.plans import drift
 from payrisk.plans import features as feat
 from payrisk.plans import models as M
 from payrisk.plans import reports
@@ -103,6 +107,53 @@ def stacking_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.stacking_predict(FOREST, NEIGHBOURS, BOOSTING, data.train, data.test, folds, 5)
 
 
+# -- models over time ----------------------------------------------------------------------
+
+TEST_MONTHS = [dt.date(2018, m, 1) for m in range(7, 13)]
+
+
+def walk_forward(rows: DataFrame, months: list[dt.date], model=FOREST) -> DataFrame:
+    """Quality of a model in each month when it learns from earlier months only.
+
+    ``rows`` are analysis rows. Types that first occur later don't become
+    features, and training rows are balanced by a hash of their ids, so later
+    months change nothing. Months without rows are left out; a month
+    before which only one label was seen has no model, and warns of nothing.
+    """
+    rows = reuse(rows.withColumn("_month", F.trunc("transaction_datetime", "month")))
+    results = []
+    for month in months:
+        past, now = rows.where(F.col("_month") < F.lit(month)), rows.where(F.col("_month") == F.lit(month))
+        columns = feat.transaction_columns(feat.type_vocabulary(past))
+        train, test = (reuse(feat.complete(feat.feature_rows(part, columns))) for part in (past, now))
+        sizes = sampling.group_counts(train, "label")
+        if not test.take(1):
+            continue
+        if len(sizes) == 2:
+            found = M.predict(M.fit(model, sampling.undersample(train, "transaction_id", "label", SEED)), test)
+        else:
+            found = test.select("transaction_id", "label", F.lit(0.0).alias("probability"), F.lit(0).alias("prediction"))
+        found = reuse(found)
+        quality = metrics.confusion_metrics(found).select("recall", "precision", "f1").first()
+        ranked = metrics.average_precision(found, "probability").first()
+        results.append((
+            month, sum(sizes.values()), ranked["rows"], ranked["positives"] / ranked["rows"], *quality,
+            ranked["average_precision"]))
+    return rows.sparkSession.createDataFrame(results, (
+        "month date, train_rows long, test_rows long, default_rate double, recall double, precision double, f1 double, average_precision double"))
+
+
+def walk_forward_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction forest tested on each month of late 2018, learning from the months before."""
+    return walk_forward(analysis(Job(spark, data_dir)), TEST_MONTHS)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of the scheduled repayments' features from those of past transactions."""
+    job = Job(spark, data_dir)
+    return drift.feature_drift(analysis(job), scheduled_rows(job))
+
+
 # -- scheduled repayments -----------------------------------------------------------------
 
 

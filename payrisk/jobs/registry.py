@@ -100,6 +100,8 @@ JOBS = {
     "backtest_risk_tiers": outlook.backtest_risk_tiers,
     "ordered_payments": outlook.ordered_payments,
     "delivery_refresh": deliveries.delivery_refresh,
+    "walk_forward_test": models.walk_forward_test,
+    "feature_drift": models.feature_drift,
 }
 
 KEYS = {
@@ -197,4 +199,6 @@ KEYS = {
     "backtest_risk_tiers": ["risk_level"],
     "ordered_payments": ["transaction_id"],
     "delivery_refresh": ["delivery_no"],
+    "walk_forward_test": ["month"],
+    "feature_drift": ["feature"],
 }
