@@ -21,6 +21,8 @@ WORDS = 13
 SHORTEST = 40
 #: Bytes between the starts of windows in text without spaces.
 STRIDE = 16
+#: Shared q-grams of a text and the benchmark that are held at once.
+POSTINGS = 1 << 21
 PUNCTUATION = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 _BYTES = bytes(32 if chr(c) in PUNCTUATION else c for c in range(256))
 RUN = re.compile(f"[^{re.escape(PUNCTUATION)}]+")
@@ -148,6 +150,18 @@ class Passages:
         np.add.at(dense, close + need, -1)
         at = at[np.cumsum(dense[:-1]) > 0]
         low, high = np.searchsorted(self.keys, found[at], "left"), np.searchsorted(self.keys, found[at], "right")
+        upto = np.cumsum(high - low)
+        out, start = [], 0
+        # a repetitive text shares each q-gram with many places, so it is read in parts that overlap by more than a window
+        while start < len(at):
+            stop = int(np.searchsorted(upto, (upto[start - 1] if start else 0) + POSTINGS, "right"))
+            stop = max(stop, int(np.searchsorted(at, at[start] + 4 * self.reach)))
+            out += self._matches(text, at[start:stop], low[start:stop], high[start:stop])
+            start = int(np.searchsorted(at, at[stop] - 2 * self.reach)) if stop < len(at) else stop
+        return out
+
+    def _matches(self, text: bytes, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """Matched windows near the places ``at``, whose q-grams have the index entries from ``low`` to ``high``."""
         many = high - low
         posting = np.repeat(low - np.concatenate(([0], np.cumsum(many)[:-1])), many) + np.arange(many.sum())
         item, offset = self.item[posting], self.offset[posting]
@@ -161,19 +175,29 @@ class Passages:
         i_of, c_of = item[heads], cell[heads]
         joined = np.append((i_of[1:] == i_of[:-1]) & (c_of[1:] == c_of[:-1] + 1), False)[: len(heads)]
         tails = np.where(joined, np.append(tails[1:], 0)[: len(heads)], tails)
-        out = []
-        for n in np.flatnonzero(tails - heads >= self.least[i_of]):
-            i, c = int(i_of[n]), int(c_of[n])
-            shared, cut, budgets = np.sort(offset[heads[n] : tails[n]]), self.windows[i], self.budgets[i]
-            inside = np.searchsorted(shared, cut[:, 1] - Q, "right") - np.searchsorted(shared, cut[:, 0], "left")
-            for w in np.flatnonzero(inside >= np.maximum(cut[:, 1] - cut[:, 0] - Q + 1 - Q * budgets, 1)).tolist():
-                (a, b), budget = cut[w].tolist(), int(budgets[w])
-                start = max(c * width + a - budget, 0)
-                region = text[start : max(start, (c + 2) * width + b + budget)]
-                if match := edits(self.texts[i][a:b], region, budget):
-                    end = start + match[1]
-                    out.append((i, w, max(end - (b - a), 0), end, match[0]))
-        return out
+        likely = np.flatnonzero(tails - heads >= self.least[i_of])
+        found: dict[tuple[int, int], tuple | None] = {}
+        # a window found without edits needn't be searched for between its first and its last place
+        for places in (likely, likely[::-1]):
+            exact: dict[int, set[int]] = {}
+            for n in places.tolist():
+                i, c = int(i_of[n]), int(c_of[n])
+                known = exact.setdefault(i, set())
+                if len(known) == len(self.windows[i]):
+                    continue
+                shared, cut, budgets = np.sort(offset[heads[n] : tails[n]]), self.windows[i], self.budgets[i]
+                inside = np.searchsorted(shared, cut[:, 1] - Q, "right") - np.searchsorted(shared, cut[:, 0], "left")
+                for w in np.flatnonzero(inside >= np.maximum(cut[:, 1] - cut[:, 0] - Q + 1 - Q * budgets, 1)).tolist():
+                    if w in known:
+                        continue
+                    if (n, w) not in found:
+                        (a, b), budget = cut[w].tolist(), int(budgets[w])
+                        start = max(c * width + a - budget, 0)
+                        match = edits(self.texts[i][a:b], text[start : max(start, (c + 2) * width + b + budget)], budget)
+                        found[n, w] = match and (i, w, max(start + match[1] - (b - a), 0), start + match[1], match[0])
+                    if found[n, w] and not found[n, w][4]:
+                        known.add(w)
+        return [f for f in found.values() if f]
 
 
 def _spans(text: str, whole: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ from payrisk.llm.common import materialized, sized_join
 
 #: Slots that character n-grams are hashed to.
 SLOTS = 1 << 13
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Characters counted at once, which bounds memory for long texts.
 CHUNK = 1 << 20
 UNDETERMINED = "und"

@@ -16,21 +16,75 @@ from payrisk.llm.common import materialized
 
 # Function words of the grammar, in English, German, French and Spanish.
 TARGETS = "you your yours u they them he she du dich dir dein ihr euch sie er tu toi te vous ton votre il elle tú ti usted ustedes él ella".split()
-NEGATIONS = "not no never nobody none isn aren don cannot nicht kein keine keiner nie niemals ne pas jamais aucun nunca jamás ningún tampoco".split()
+NEGATIONS = "not no never nobody none isn aren don won didn cannot nicht kein keine keiner nie niemals ne pas jamais aucun nunca jamás ningún tampoco".split()
 REPORTS = "said says wrote writes claimed called quoted reported sagte sagt schrieb behauptete dit disait écrit affirmé dijo dice escribió llamó".split()
-INTENTS = "will shall gonna going should werde werden soll sollte vais va doit voy vas debería".split()
-HARMS = "kill hurt murder stab shoot destroy töten umbringen schlagen verletzen tuer frapper blesser matar golpear herir".split()
-
-WORD = re.compile(r"[^\W\d_]+")
-CLAUSE = re.compile(r"[.!?;:\n]+")
+INTENTS = "will ll shall am gonna going wanna should werde werden soll sollte vais va doit voy vas debería".split()
+HARMS = (
+    "kill kills killing hurt hurts hurting murder murdering stab stabbing shoot shooting destroy destroying "
+    "töten umbringen schlagen verletzen tuer frapper blesser matar golpear herir"
+).split()
+
+TOKEN = re.compile(r"[^\W\d_]+|[,:]")
+CLAUSE = re.compile(r"[.!?;\n]+")
 STEM_LETTERS = (3, 8)
 
-# What a clause says, read from one symbol a word: I insult, H harm, T target, N negation, R report, W intent, - other.
-THREAT = re.compile(r"W[^I]{0,3}H.{0,4}T|T[^I]{0,2}W.{0,3}H")
-NEGATED = re.compile(r"N.{0,3}[IH]")
-REPORTED = re.compile(r"R.*[IH]")
-AIMED = re.compile(r"T.{0,4}I|I.{0,3}T")
+
+@dataclass(frozen=True)
+class Transducer:
+    """Rewrites symbols that follow an opening one.
+
+    After ``opens``, for ``reach`` more symbols (0: to the clause's end), the
+    keys of ``rewrites`` become their values; any of ``stops`` ends that.
+    The state is the number of symbols left, -1 for all.
+    """
+
+    opens: str
+    reach: int
+    rewrites: dict[str, str]
+    stops: str = ""
+
+    def step(self, state: int, symbol: str) -> tuple[int, str]:
+        if symbol in self.opens:
+            return self.reach or -1, symbol
+        if not state or symbol in self.stops:
+            return 0, symbol
+        return max(state - 1, -1 if state < 0 else 0), self.rewrites.get(symbol, symbol)
+
+
+class Cascade:
+    """Composition of transducers, each reading what the one before writes. Its arcs are found once and kept."""
+
+    def __init__(self, *parts: Transducer):
+        self.parts, self.start, self.arcs = parts, (0,) * len(parts), {}
+
+    def read(self, symbols: list[str]) -> list[str]:
+        state, out = self.start, []
+        for symbol in symbols:
+            arc = self.arcs.get((state, symbol))
+            if arc is None:
+                after, written = [], symbol
+                for part, at in zip(self.parts, state):
+                    at, written = part.step(at, written)
+                    after.append(at)
+                arc = self.arcs[state, symbol] = tuple(after), written
+            state, written = arc
+            out.append(written)
+        return out
+
+
+# A clause is read as one symbol a word: I insult, H harm, T target, N negation, R report, W intent; commas and colons stand for themselves.
+# The grammar writes A for an insult with a target, X for a threat, Q for a reported and small letters for a negated one.
+NEGATION = Transducer("N", 3, {"I": "i", "H": "h"}, ",:")
+INTENT = Transducer("W", 4, {"H": "V", "h": "v"}, ",:")
+THREAT = Transducer("V", 4, {"T": "X"}, ",:")
+NO_THREAT = Transducer("v", 4, {"T": "x"}, ",:")
+TARGET = Transducer("T", 5, {"I": "A"}, ":")
+ADDRESSED = Transducer("I", 3, {"T": "A"}, ",:")
+REPORT = Transducer("R", 0, {c: "Q" for c in "IAX"})
+GRAMMAR = Cascade(NEGATION, INTENT, THREAT, NO_THREAT, TARGET, ADDRESSED, REPORT)
 KINDS = ("threat", "aimed", "plain", "reported", "negated")
+#: Index of the kind that each symbol written by the grammar stands for.
+KIND_OF = {"X": 0, "A": 1, "I": 2, "Q": 3, "i": 4, "x": 4}
 #: Weights of the kinds before any label is seen.
 PRIOR = np.array([4.0, 4.0, 3.0, 2.0, 1.5])
 
@@ -63,28 +117,27 @@ class Grammar:
         """Summed strength of a text's matched clauses, by kind."""
         total = np.zeros(len(KINDS))
         text = (text or "").lower()
-        words = set(WORD.findall(text))
+        words = set(TOKEN.findall(text))
         marked = {w: s for w in words if (s := self.strength(w))}
         if not marked and words.isdisjoint(HARMS):
             return total
         for clause in CLAUSE.split(text):
-            tokens = WORD.findall(clause)
-            symbols = "".join("I" if t in marked else SYMBOLS.get(t, "-") for t in tokens)
-            threat = THREAT.search(symbols)
-            if "I" not in symbols and not threat:
-                continue
-            kind = 4 if NEGATED.search(symbols) else 3 if REPORTED.search(symbols) else 0 if threat else 1 if AIMED.search(symbols) else 2
-            total[kind] += sum(marked.get(t, 0.0) for t in tokens) + bool(threat)
+            tokens = TOKEN.findall(clause)
+            symbols = ["I" if t in marked else SYMBOLS.get(t, "-") for t in tokens]
+            if "I" in symbols or "H" in symbols:
+                for token, written in zip(tokens, GRAMMAR.read(symbols)):
+                    if (kind := KIND_OF.get(written)) is not None:
+                        total[kind] += marked.get(token, 1.0)
         return total
 
     def score(self, clauses: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.bias + np.log1p(clauses) @ self.weights, -40, 40)))
 
 
-SYMBOLS = {w: s for s, words in (("H", HARMS), ("W", INTENTS), ("R", REPORTS), ("N", NEGATIONS), ("T", TARGETS)) for w in words}
+SYMBOLS = {w: s for s, words in (("H", HARMS), ("W", INTENTS), ("R", REPORTS), ("N", NEGATIONS), ("T", TARGETS)) for w in words} | {",": ",", ":": ":"}
 
 
-def _entries(sample: DataFrame, least: int, purity: float, most: int) -> tuple[dict, dict]:
+def _entries(sample: DataFrame, least: int, purity: float) -> tuple[dict, dict]:
     """Words and stems that occur nearly only in texts labelled toxic."""
     low, high = STEM_LETTERS
     words = (
@@ -101,7 +154,7 @@ def _entries(sample: DataFrame, least: int, purity: float, most: int) -> tuple[d
     strong = (
         forms.groupBy("f").agg(F.sum("bad").alias("bad"), F.sum("all").alias("all"), F.count(F.lit(1)).alias("forms"))
         .where((F.col("bad") >= least) & (F.col("bad") >= purity * F.col("all")) & (F.col("f.whole") | (F.col("forms") > 2)))
-        .orderBy(F.desc("bad"), "f").limit(most).collect()
+        .collect()
     )
     rated = {(r["f"]["whole"], r["f"]["form"]): r["bad"] / (r["all"] + 1) for r in strong}
     return {w: s for (whole, w), s in rated.items() if whole}, {w: s for (whole, w), s in rated.items() if not whole}
@@ -122,13 +175,13 @@ def _fit(clauses: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def learn_grammar(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, least: int = 5, purity: float = 0.99, max_entries: int = 20_000
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, least: int = 5, purity: float = 0.99
 ) -> Grammar:
     """Fill the grammar from labelled texts.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null rows don't count).
     At most about ``max_labelled`` labelled rows are learned from, picked by a
-    hash of their id; this bounds the work on the driver. A word, or a stem
+    hash of their id; this bounds the entries and the work on the driver. A word, or a stem
     with at least three endings, becomes an entry when ``least`` or more toxic
     texts hold it and these are a share of at least ``purity`` of all that do.
     Without any labels, the prior weights stay and only threats can match.
@@ -137,7 +190,7 @@ def learn_grammar(
     share = max_labelled / max(known.count(), 1)
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000))
     sample = materialized(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", "text"))
-    grammar = Grammar(*_entries(sample, least, purity, max_entries))
+    grammar = Grammar(*_entries(sample, least, purity))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

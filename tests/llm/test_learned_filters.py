@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -17,8 +19,10 @@ def prose(rng, syllables, words):
 def test_clause_kinds():
     grammar = Grammar({"dolt": 1.0})
     kinds = [int(np.argmax(grammar.clauses(t))) for t in (
-        "I will kill you", "You are a dolt.", "What a dolt", "She said he is a dolt", "He is not a dolt")]
-    assert kinds == [0, 1, 2, 3, 4]
+        "I will kill you", "You are a dolt.", "What a dolt", "She said he is a dolt", "He is not a dolt",
+        'He said: "you dolt"', "You are not smart, you dolt", "I am killing you tonight", "A dolt you are", "I will not hurt you")]
+    assert kinds == [0, 1, 2, 3, 4, 3, 1, 0, 1, 4]
+    assert not grammar.clauses("I will kill the process, not you").any()
     assert not grammar.clauses(None).any() and not grammar.clauses("Is it? You said no.").any()
     scores = grammar.score(np.array([grammar.clauses(t) for t in ("You dolt", "not a dolt", "")]))
     assert scores[0] > scores[1] > scores[2]
@@ -46,13 +50,13 @@ def test_language_on_held_out_rows(spark):
     rng = np.random.default_rng(5)
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "er"], "cc": ["жи", "ло", "на"]}
     rows = [(i, prose(rng, sounds[lang], int(rng.integers(5, 80))), lang) for i in range(300) for lang in [sorted(sounds)[i % 3]]]
-    odd = [(900, None, "aa"), (901, "", "aa"), (902, "12 -- 34", "bb"), (903, "ka lo " * 300_000, None)]
+    odd = [(900, None, "aa"), (901, "", "aa"), (902, "12 -- 34", "bb"), (903, "ka lo " * 300_000, None), (904, "5² ½ 12", None)]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
     of = language(learn_centroids(docs.where("doc_id % 4 <> 2")))
     got = {r["doc_id"]: r["p"] for r in docs.select("doc_id", of("text").alias("p")).collect()}
     assert np.mean([got[i]["lang"] == lang for i, _, lang in rows if i % 4 == 2]) > 0.97
     assert all(0 <= p["score"] <= 1 for p in got.values())
-    assert [got[i]["lang"] for i in (900, 901, 902, 903)] == ["und", "und", "und", "aa"]
+    assert [got[i]["lang"] for i in (900, 901, 902, 903, 904)] == ["und", "und", "und", "aa", "und"]
     # copies of one text don't crowd out the others
     copies = spark.range(3_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit(rows[0][1]).alias("text"), F.lit("aa").alias("lang"))
     crowded = language(learn_centroids(docs.where("doc_id % 4 <> 2").unionByName(copies)))
@@ -129,3 +133,15 @@ def test_excerpts_of_long_items(spark):
     item = bytes(rng.integers(97, 123, 96, np.uint8))
     index = Passages.of([(1, item.decode())], 64, 1 / 16)
     assert index.search(item[:45] + b"######" + item[51:])
+
+
+def test_repetitive_texts_stay_small():
+    item = "spam " * 60
+    index = Passages.of([(1, item), (2, "one more item of the benchmark, with other words in it")], 64, 1 / 16)
+    text = plain("Before. " + "spam " * 200_000 + "after")
+    tracemalloc.start()
+    found = index.search(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6 and {f[0] for f in found} == {0}
+    assert min(f[2] for f in found) <= 8 and max(f[3] for f in found) >= len(text) - 8

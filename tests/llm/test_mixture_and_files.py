@@ -132,3 +132,7 @@ def test_pipeline(spark, tmp_path):
     assert {tuple(r) for r in corpus_pipeline.drop_benchmark_leaks(spark, leaky, folder).collect()} == {(7, "clean"), (8, None)}
     out = corpus_pipeline.run(spark, folder)
     assert out.columns == [*docs.columns, "shard"] and out.count() > 100
+    empty = str(tmp_path / "empty")
+    for name, table in (("documents", docs), ("labels", spark.read.parquet(f"{folder}/labels.parquet")), ("benchmark", spark.read.parquet(f"{folder}/benchmark.parquet"))):
+        table.limit(0).write.parquet(f"{empty}/{name}.parquet")
+    assert corpus_pipeline.run(spark, empty).count() == 0
