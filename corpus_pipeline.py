@@ -24,7 +24,10 @@ SHARD_BYTES = 128 << 20
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that score 0.5 or more, by a grammar learned from the folder's labels."""
+    """Drop documents that score 0.5 or more, by a grammar learned from the folder's labels.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return docs.where(toxicity(learn_grammar(docs, labels))("text")["score"] < 0.5)
 
@@ -61,12 +64,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Choose documents for the target weights of languages and sources, none twice."""
+    """Choose documents for the target weights of languages and sources, none twice.
+
+    Texts without words cost nothing and stay; repeated rows are taken or left together.
+    """
     return mix(docs, budget_share=0.7, weights=LANGUAGE_WEIGHTS).select(docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add each document's ``shard``, of about ``SHARD_BYTES`` bytes of text."""
+    """Add each document's ``shard``, of about ``SHARD_BYTES`` bytes of text. Equal texts, null ones too, share one."""
     keyed = docs.drop("shard").withColumn("text_key", text_key())
     return keyed.join(shard_groups(docs, target_bytes=SHARD_BYTES), "text_key").drop("text_key")
 
@@ -81,10 +87,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``; returns the kept documents with their shard."""
+    """Apply all stages to the folder's ``documents``; returns the kept documents with their shard.
+
+    The last result is written with a folder for each shard. A stage's result
+    is removed when its successor's is complete.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     out = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{out}/{number}")
-        docs = spark.read.parquet(f"{out}/{number}")
+        kept = stage(spark, docs, folder)
+        if number < len(STAGES) - 1:
+            kept.write.parquet(f"{out}/{number}")
+        else:
+            kept.hint("rebalance", F.col("shard")).write.partitionBy("shard").parquet(f"{out}/{number}")
+        docs = spark.read.schema(kept.schema).parquet(f"{out}/{number}")
+        if number:
+            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/{number - 1}")
+            done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(done, True)
     return docs
