@@ -154,6 +154,29 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_drift(analysis(job), scheduled_rows(job))
 
 
+def warning_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warnings, caught and missed defaults of the forest at each threshold, and the one with the best F1."""
+    return metrics.by_threshold(random_forest(spark, data_dir))
+
+
+def score_new_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default probability of clients without payments, from their age and type.
+
+    The logistic model is saved as the table ``attribute_model``: its
+    coefficients, one for each type it knows, and the share of defaults it
+    learned from. Scores come from that table.
+    """
+    job = Job(spark, data_dir)
+    rows = reports.analysis_base(job.payments(), job.clients(), job.as_of.year)
+    vocab = feat.type_vocabulary(rows)
+    data = reuse(feat.complete(feat.feature_rows(rows, feat.attribute_columns(vocab))))
+    share = data.agg(F.lit("default_share").alias("term"), F.avg("label").alias("coefficient"))
+    fitted = M.logistic_coefficients(data, feat.attribute_names(vocab)).unionByName(share)
+    model = job.warehouse.replace_table(fitted.coalesce(1), "attribute_model")
+    new = job.dim_clients().join(job.raw_payments().select("client_id"), "client_id", "left_anti")
+    return M.score_attributes(model, new)
+
+
 # -- scheduled repayments -----------------------------------------------------------------
 
 

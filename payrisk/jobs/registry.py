@@ -102,6 +102,10 @@ JOBS = {
     "delivery_refresh": deliveries.delivery_refresh,
     "walk_forward_test": models.walk_forward_test,
     "feature_drift": models.feature_drift,
+    "refit_risk_rules": outlook.refit_risk_rules,
+    "default_hotspots": outlook.default_hotspots,
+    "warning_threshold": models.warning_threshold,
+    "score_new_clients": models.score_new_clients,
 }
 
 KEYS = {
@@ -201,4 +205,8 @@ KEYS = {
     "delivery_refresh": ["delivery_no"],
     "walk_forward_test": ["month"],
     "feature_drift": ["feature"],
+    "refit_risk_rules": ["entity_type"],
+    "default_hotspots": ["rank"],
+    "warning_threshold": ["threshold_percent"],
+    "score_new_clients": ["client_id"],
 }

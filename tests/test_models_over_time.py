@@ -8,8 +8,9 @@ import math
 from pyspark.sql import functions as F
 
 from payrisk.jobs.common import Job
-from payrisk.jobs.models import walk_forward
+from payrisk.jobs.models import score_new_clients, walk_forward
 from payrisk.jobs.warehouse import analysis
+from payrisk.operators.metrics import by_threshold
 from payrisk.plans.drift import feature_drift
 from payrisk.plans.models import Forest
 
@@ -58,3 +59,31 @@ def test_later_months_change_no_earlier_row(spark, sf001):
         assert math.isclose(r["f1"], 2 * r["precision"] * r["recall"] / (r["precision"] + r["recall"]))
     assert sum(r["average_precision"] for r in before) > sum(r["default_rate"] for r in before)
     assert walk_forward(rows, [dt.date(2030, 1, 1)], small).count() == 0
+
+
+def test_every_threshold(spark):
+    rows = [(i / 40, int(i % 3 == 0)) for i in range(41)] + [(0.5, 1)]
+    got = by_threshold(spark.createDataFrame(rows, "probability double, label int")).orderBy("threshold_percent").collect()
+    best = None
+    for t, r in enumerate(got, 1):
+        warned = [y for p, y in rows if p > t / 100]
+        missed = sum(y for _, y in rows) - sum(warned)
+        f1 = 2 * sum(warned) / (len(warned) + sum(warned) + missed)
+        assert (r["threshold_percent"], r["warned"], r["caught"], r["missed"]) == (t, len(warned), sum(warned), missed) and math.isclose(r["f1"], f1)
+        best = t if best is None or f1 > got[best - 1]["f1"] else best
+    assert [r["threshold_percent"] for r in got if r["is_best"]] == [best] and len(got) == 99
+
+
+def test_clients_scored_from_a_saved_model(spark, sf001):
+    got = score_new_clients(spark, sf001).collect()
+    job = Job(spark, sf001)
+    model = {r["term"]: r["coefficient"] for r in job.warehouse.table("attribute_model").collect()}
+    payers = {r[0] for r in job.raw_payments().select("client_id").distinct().collect()}
+    everyone = {r[0] for r in job.clients().select("client_id").collect()}
+    assert {r["client_id"] for r in got} == everyone - payers and len(got) == len(everyone - payers) > 0
+    for r in got:
+        if r["entity_age"] is None:
+            assert r["probability"] is None and r["default_prone"] is None
+            continue
+        z = model["intercept"] + model["entity_age"] * r["entity_age"] + model.get(f"entity_type_{r['entity_type']}", 0.0)
+        assert math.isclose(r["probability"], 1 / (1 + math.exp(-z))) and r["default_prone"] == (r["probability"] > model["default_share"])
