@@ -9,7 +9,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.functions import day_of_week, epoch_to_ntz, is_default, is_paid, iso_week, mean_half_even, money, round_half_even
+from payrisk.functions import epoch_to_ntz, is_default, is_paid, mean_half_even, money, round_half_even
 from payrisk.jobs import sampling as sampling_jobs
 from payrisk.jobs.common import Job
 from payrisk.jobs.warehouse import analysis

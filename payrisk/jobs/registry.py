@@ -97,6 +97,7 @@ JOBS = {
     "payment_versions": outlook.payment_versions,
     "early_warnings": outlook.early_warnings,
     "ranked_clients": outlook.ranked_clients,
+    "loss_forecast": outlook.loss_forecast,
     "backtest_risk_tiers": outlook.backtest_risk_tiers,
     "ordered_payments": outlook.ordered_payments,
     "delivery_refresh": deliveries.delivery_refresh,
@@ -200,6 +201,7 @@ KEYS = {
     "payment_versions": ["transaction_id", "version"],
     "early_warnings": ["transaction_id"],
     "ranked_clients": ["client_id"],
+    "loss_forecast": ["month", "risk_level"],
     "backtest_risk_tiers": ["risk_level"],
     "ordered_payments": ["transaction_id"],
     "delivery_refresh": ["delivery_no"],

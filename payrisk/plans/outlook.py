@@ -21,6 +21,8 @@ ACTIONS = {
     "Critical": "Immediate intervention",
 }
 UNSCORED = "Unscored"
+# Transactions that a general default rate weighs against the ones seen in a month or of a client.
+PRIOR_TRANSACTIONS = 20
 
 
 def _sum_of(amount, condition=None):
@@ -60,6 +62,34 @@ def ranked_clients(risks: DataFrame, due: DataFrame) -> DataFrame:
     ).orderBy("rank")
 
 
+def loss_forecast(due: DataFrame, payments: DataFrame, risks: DataFrame, prior: int = PRIOR_TRANSACTIONS) -> DataFrame:
+    """Expected defaults and losses among scheduled repayments, by due month and tier.
+
+    A repayment's default probability is its client's share of defaults so
+    far, as if ``prior`` further transactions had defaulted at the rate of the
+    due calendar month, which in turn leans on the rate of all payments.
+    Clients without a tier, also missing ones, are 'Unscored'; missing amounts
+    add nothing to the sums, and without any payments all probabilities are 0.
+    """
+    seen = [F.sum("_n").alias("_n"), F.sum("_d").alias("_d")]
+    past = payments.groupBy("client_id", F.month("transaction_datetime").alias("_season")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(is_default()).alias("_d"))
+    rate = past.agg(F.coalesce(F.sum("_d") / F.sum("_n"), F.lit(0.0)).alias("_rate"))
+    leaning = lambda towards: (F.coalesce("_d", F.lit(0)) + prior * F.col(towards)) / (F.coalesce("_n", F.lit(0)) + prior)
+    # One row for each client and month, so that a busy or missing client is no large join key.
+    coming = due.groupBy("client_id", F.trunc("transaction_datetime", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("payments_due"), F.coalesce(F.sum(money("payment_amt")), F.lit(0).cast("decimal(38,8)")).alias("_amount"))
+    seasons = F.broadcast(past.groupBy("_season").agg(*seen))  # 12 months and a missing one
+    seasonal = coming.withColumn("_season", F.month("month")).join(seasons, "_season", "left").crossJoin(F.broadcast(rate)).select(
+        *coming.columns, leaning("_rate").alias("_seasonal"))
+    clients = risks.select("client_id", "risk_level").join(past.groupBy("client_id").agg(*seen), "client_id")
+    scored = lookup_join(seasonal, clients, "client_id", "left").withColumn("_p", leaning("_seasonal"))
+    return scored.groupBy("month", F.coalesce("risk_level", F.lit(UNSCORED)).alias("risk_level")).agg(
+        F.sum("payments_due").alias("payments_due"), F.sum("_amount").cast("double").alias("amount_due"),
+        F.sum(F.col("_p") * F.col("payments_due")).alias("expected_defaults"),
+        F.sum(F.col("_p") * F.col("_amount").cast("double")).alias("expected_loss"))
+
+
 def backtest_tiers(payments: DataFrame, dim_clients: DataFrame, rules: DataFrame, cut_off: dt.datetime) -> DataFrame:
     """Defaults after ``cut_off`` by the tier that clients had from earlier payments alone.
 
@@ -82,4 +112,4 @@ def backtest_tiers(payments: DataFrame, dim_clients: DataFrame, rules: DataFrame
         F.coalesce(F.col("_amount").cast("double"), F.lit(0.0)).alias("defaulted_amount"), safe_div("defaults", "transactions").alias("default_rate"))
 
 
-__all__ = ["ACTIONS", "UNSCORED", "backtest_tiers", "early_warnings", "ranked_clients"]
+__all__ = ["ACTIONS", "UNSCORED", "backtest_tiers", "early_warnings", "loss_forecast", "ranked_clients"]

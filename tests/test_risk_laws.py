@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
-from payrisk.jobs import warehouse
+from pyspark.sql import functions as F
+
+from payrisk.jobs import outlook, warehouse
+from payrisk.jobs.common import Job
+from payrisk.plans import risk
+from payrisk.plans.outlook import loss_forecast
 
 ORDER = {"Low": 1, "Medium": 2, "High": 3, "Critical": 4}
 
@@ -39,3 +45,26 @@ def test_profile_tiers_rise_with_log_score(spark, sf01):
     rows = warehouse.client_risk_profiles(spark, sf01).collect()
     assert _monotone(rows, "log_risk_score", "risk_level")
     assert all(r["risk_level"] is None for r in rows if r["log_risk_score"] is None or r["log_risk_score"] <= 0)
+
+
+def test_expected_defaults_follow_past_ones(spark, sf01):
+    job = Job(spark, sf01)
+    past = job.payments().agg(F.avg((F.col("payment_code") == "DEFAULT").cast("int"))).first()[0]
+    rows = outlook.loss_forecast(spark, sf01).collect()
+    due = {t: sum(r["payments_due"] for r in rows if r["risk_level"] == t) for t in {r["risk_level"] for r in rows}}
+    expected = {t: sum(r["expected_defaults"] for r in rows if r["risk_level"] == t) for t in due}
+    assert sum(due.values()) == job.tables.scheduled().count()
+    assert past / 2 < sum(expected.values()) / sum(due.values()) < past * 2
+    assert expected["Critical"] / due["Critical"] > expected["Low"] / due["Low"]
+
+
+def test_forecast_without_any_past(spark, sf001):
+    job = Job(spark, sf001)
+    none = job.payments().limit(0)
+    due = spark.createDataFrame(
+        [(None, None, None), (1, dt.datetime(2019, 1, 31, 23), 10.0)],
+        "client_id long, transaction_datetime timestamp_ntz, payment_amt double")
+    risks = risk.clients_risks(none, job.dim_clients(), job.rules())
+    got = loss_forecast(due, none, risks).collect()
+    assert {tuple(r) for r in got} == {
+        (None, "Unscored", 1, 0.0, 0.0, 0.0), (dt.date(2019, 1, 1), "Unscored", 1, 10.0, 0.0, 0.0)}
