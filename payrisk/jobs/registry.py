@@ -98,6 +98,7 @@ JOBS = {
     "early_warnings": outlook.early_warnings,
     "ranked_clients": outlook.ranked_clients,
     "loss_forecast": outlook.loss_forecast,
+    "client_tier_history": outlook.client_tier_history,
     "backtest_risk_tiers": outlook.backtest_risk_tiers,
     "ordered_payments": outlook.ordered_payments,
     "delivery_refresh": deliveries.delivery_refresh,
@@ -202,6 +203,7 @@ KEYS = {
     "early_warnings": ["transaction_id"],
     "ranked_clients": ["client_id"],
     "loss_forecast": ["month", "risk_level"],
+    "client_tier_history": ["client_id", "valid_from"],
     "backtest_risk_tiers": ["risk_level"],
     "ordered_payments": ["transaction_id"],
     "delivery_refresh": ["delivery_no"],

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions import is_default, is_paid, log1p_pos, mean_half_even, money, round_half_even
@@ -133,7 +133,11 @@ def tier(score: Column, c1: Column, c2: Column, c3: Column, floor: Column | None
 
 def _risk_inputs(payments: DataFrame, dim_cli: DataFrame, rules: DataFrame) -> DataFrame:
     months = F.collect_set(F.month("transaction_datetime")).alias("_months")
-    totals = client_totals(payments, extra_aggs=[months])
+    return _with_score(client_totals(payments, extra_aggs=[months]), dim_cli, rules).select("client_id", *TOTAL_COLUMNS, "risk_score")
+
+
+def _with_score(totals: DataFrame, dim_cli: DataFrame, rules: DataFrame) -> DataFrame:
+    """Totals with the warehouse score; ``_months`` are the calendar months that the client paid in."""
     with_client = lookup_join(totals, dim_cli.select("client_id", "entity_type", "entity_age"), "client_id", "left")
     with_rule = lookup_join(with_client, rules, "entity_type", "left")
     month_flag = F.coalesce(F.arrays_overlap("_months", "risky_months"), F.lit(False)).cast("int")
@@ -148,7 +152,7 @@ def _risk_inputs(payments: DataFrame, dim_cli: DataFrame, rules: DataFrame) -> D
         age_flag,
         weight,
     ) + F.col("total_defaulted_amount") / F.lit(1000.0)
-    return with_rule.select("client_id", *TOTAL_COLUMNS, score.alias("risk_score"))
+    return with_rule.withColumn("risk_score", score)
 
 
 def clients_risks(payments: DataFrame, dim_cli: DataFrame, rules: DataFrame) -> DataFrame:
@@ -168,6 +172,37 @@ def clients_risks(payments: DataFrame, dim_cli: DataFrame, rules: DataFrame) ->
     )
 
 
+def tier_history(payments: DataFrame, dim_cli: DataFrame, rules: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Runs of months in which a client's tier stayed the same.
+
+    The tier of a month is the one of :func:`clients_risks` from the dated
+    payments up to its end, with cuts of its own. Months run from ``first`` to
+    ``last`` (first days of months) and start with a client's first payment.
+    ``valid_to`` is NULL for the tier that a client holds in the last month.
+
+    Payments are summed once for each client and month; totals and scores then
+    run over at most one row a month for each client, however busy it is.
+    """
+    when = F.col("transaction_datetime")
+    month = F.greatest(F.trunc(when, "month"), F.lit(first))
+    monthly = payments.where(F.col("client_id").isNotNull() & when.isNotNull()).withColumn("_from", month).where(F.col("_from") <= F.lit(last))
+    sums = monthly.groupBy("client_id", "_from").agg(*summable_aggregates(), F.collect_set(F.month(when)).alias("_months"))
+    by_client = Window.partitionBy("client_id").orderBy("_from")
+    so_far = by_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {c: F.sum(c).over(so_far) for c in SUMMABLE} | {"_months": F.array_distinct(F.flatten(F.collect_list("_months").over(so_far)))}
+    until = F.coalesce(F.add_months(F.lead("_from").over(by_client), -1), F.lit(last))
+    totals = sums.select("client_id", "_from", until.alias("_until"), *[c.alias(name) for name, c in running.items()])
+    scored = _with_score(_finished_totals(totals.withColumn("num_contracts", F.lit(None).cast("long"))), dim_cli, rules)
+    each = F.explode(F.sequence("_from", "_until", F.expr("interval 1 month"))).alias("valid_from")
+    months = reuse(scored.select("client_id", "risk_score", each))
+    cuts = quantile_row(months, "risk_score", CUT_PROBS, ["_c1", "_c2", "_c3"], method="discrete", by=["valid_from"])
+    tiers = months.join(F.broadcast(cuts), "valid_from", "left").select(
+        "client_id", "valid_from", tier(F.col("risk_score"), F.col("_c1"), F.col("_c2"), F.col("_c3")).alias("risk_level"))
+    order = Window.partitionBy("client_id").orderBy("valid_from")
+    starts = tiers.withColumn("_before", F.lag("risk_level").over(order)).where(~F.col("risk_level").eqNullSafe(F.col("_before")))
+    return starts.select("client_id", "valid_from", F.date_sub(F.lead("valid_from").over(order), 1).alias("valid_to"), "risk_level")
+
+
 def clients_risks_approx(payments: DataFrame, dim_cli: DataFrame, rules: DataFrame, accuracy: int = 10000) -> DataFrame:
     """The warehouse risk table with cuts from ``percentile_approx``.
 

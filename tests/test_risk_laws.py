@@ -68,3 +68,21 @@ def test_forecast_without_any_past(spark, sf001):
     got = loss_forecast(due, none, risks).collect()
     assert {tuple(r) for r in got} == {
         (None, "Unscored", 1, 0.0, 0.0, 0.0), (dt.date(2019, 1, 1), "Unscored", 1, 10.0, 0.0, 0.0)}
+
+
+def test_tier_history_repeats_each_months_tiers(spark, sf001):
+    job = Job(spark, sf001)
+    payments, clients, rules = job.payments(), job.dim_clients(), job.rules()
+    history = outlook.client_tier_history(spark, sf001).collect()
+    for month, end in ((dt.date(2017, 1, 1), "2017-02-01"), (dt.date(2018, 3, 1), "2018-04-01"), (dt.date(2018, 12, 1), "2019-01-01")):
+        known = payments.where(F.col("transaction_datetime") < F.lit(end).cast("timestamp_ntz"))
+        want = {r["client_id"]: r["risk_level"] for r in risk.clients_risks(known, clients, rules).collect()}
+        valid = [r for r in history if r["valid_from"] <= month and (r["valid_to"] is None or month <= r["valid_to"])]
+        assert len(valid) == len(want) and {r["client_id"]: r["risk_level"] for r in valid} == want
+    runs = {}
+    for r in sorted(history, key=lambda r: (r["client_id"], r["valid_from"])):
+        runs.setdefault(r["client_id"], []).append(r)
+    for rows in runs.values():
+        assert rows[-1]["valid_to"] is None
+        for a, b in zip(rows, rows[1:]):
+            assert a["valid_to"] + dt.timedelta(1) == b["valid_from"] and a["risk_level"] != b["risk_level"]
