@@ -1,2 +1,9 @@
 """Reusable Spark operators: skew-safe running sums, exact quantiles, hash-rank
-sampling, blocked nearest neighbours, size-checked joins and metrics."""
+sampling, nearest neighbours around pivots, size-checked joins and metrics."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to the executors by value, so that these need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

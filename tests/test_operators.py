@@ -103,7 +103,7 @@ def test_knn_matches_brute_force(spark):
     )
     queries = spark.createDataFrame([(0, 1000 + j, [float(v) for v in qry[j]]) for j in range(15)], "group long, qid long, features array<double>")
     for metric in ("euclidean", "manhattan"):
-        got = knn.nearest(queries, refs, 5, metric, q_blocks=2, r_blocks=3).collect()
+        got = knn.nearest(queries, refs, 5, metric, cell_rows=12, part_rows=7).collect()
         by_q = {}
         for r in got:
             by_q.setdefault(r["qid"], []).append((r["rank"], r["rid"]))
@@ -114,6 +114,30 @@ def test_knn_matches_brute_force(spark):
             assert [rid for _, rid in sorted(by_q[1000 + j])] == want
 
 
+def test_knn_skips_far_cells_without_losing_neighbours(spark):
+    # points around distant centres, a third of them equal, and two groups; generated for the test
+    rng = np.random.default_rng(5)
+    ref = np.concatenate([rng.normal(size=(400, 4)) + rng.integers(0, 6, size=(400, 1)) * 1e4, np.full((200, 4), 7.0)])
+    qry = np.concatenate([ref[::30] + 0.25, np.full((3, 4), 7.0), [[-1e7] * 4]])
+    refs = spark.createDataFrame(
+        [(i % 2, i, [float(v) for v in p], i % 3 % 2) for i, p in enumerate(ref)], "group long, rid long, features array<double>, label int"
+    )
+    queries = spark.createDataFrame(
+        [(g, j, [float(v) for v in p]) for j, p in enumerate(qry) for g in (0, 1, 2)], "group long, qid long, features array<double>"
+    )
+    got = {}
+    for r in knn.nearest(queries, refs, 3, cell_rows=20, part_rows=50).orderBy("rank").collect():
+        got.setdefault((r["group"], r["qid"]), []).append(r["rid"])
+    want = {}
+    for g in (0, 1):  # the third group has no candidates
+        own = np.arange(g, len(ref), 2)
+        for j, p in enumerate(qry):
+            d = np.sqrt(((ref[own] - p) ** 2).sum(axis=1))
+            want[g, j] = own[np.lexsort((own, d))][:3].tolist()
+    assert got == want
+    assert knn.nearest(queries, refs.limit(0), 3).count() == 0
+
+
 def test_knn_votes(spark):
     refs = spark.createDataFrame([(0, 1, [0.0], 1), (0, 2, [2.0], 0), (0, 3, [3.0], 0)], "group long, rid long, features array<double>, label int")
     queries = spark.createDataFrame([(0, 10, [0.5]), (0, 11, [0.0])], "group long, qid long, features array<double>")
