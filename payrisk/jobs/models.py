@@ -322,9 +322,14 @@ def random_search_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(_search_rows(results, FOREST_FIELDS), FOREST_SCHEMA)
 
 
+def boosting_settings(data: AttributeData) -> list[tuple]:
+    """Ten settings of attribute-only boosted trees with their mean F1."""
+    return M.search(M.draw(M.boosting_grid((3, 5, 7, 10)), 10), M.counted(data.folds(5)), 5, threads=8)
+
+
 def random_search_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     data = AttributeData(Job(spark, data_dir))
-    results = M.search(M.draw(M.boosting_grid((3, 5, 7, 10)), 10), data.folds(5), 5)
+    results = boosting_settings(data)
     return spark.createDataFrame(_search_rows(results, BOOST_FIELDS), BOOST_SCHEMA)
 
 
@@ -359,7 +364,7 @@ def attribute_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lr_model = lr.fit(M.vectors(data.train).select("fvec", F.col("label").cast("double").alias("label")))
     forest = M.best_of(M.search(M.draw(M.forest_grid(), 10), data.folds(10), 10))
-    boost = M.best_of(M.search(M.draw(M.boosting_grid((3, 5, 7, 10)), 10), data.folds(5), 5))
+    boost = M.best_of(boosting_settings(data))
     preds = [
         ("logistic_regression", M.predict(lr_model, data.test)),
         ("random_forest", M.predict(M.fit(forest, data.train), data.test)),

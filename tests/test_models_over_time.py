@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from payrisk.jobs.common import Job
 from payrisk.jobs.models import score_new_clients, walk_forward
 from payrisk.jobs.warehouse import analysis
 from payrisk.operators.metrics import by_threshold
+from payrisk.plans import models
 from payrisk.plans.drift import feature_drift
 from payrisk.plans.models import Forest
 
@@ -87,3 +89,17 @@ def test_clients_scored_from_a_saved_model(spark, sf001):
             continue
         z = model["intercept"] + model["entity_age"] * r["entity_age"] + model.get(f"entity_type_{r['entity_type']}", 0.0)
         assert math.isclose(r["probability"], 1 / (1 + math.exp(-z))) and r["default_prone"] == (r["probability"] > model["default_share"])
+
+
+def test_boosting_learns_the_same_from_counted_rows(spark):
+    # few distinct attributes that repeat often, generated for the test
+    rows = spark.range(600).select(
+        F.col("id").alias("transaction_id"), (F.col("id") % 3).cast("int").alias("fold"),
+        F.array((F.col("id") % 7).cast("double"), (F.col("id") % 2).cast("double")).alias("features"),
+        (F.pmod(F.xxhash64("id"), F.lit(10)) < F.col("id") % 7 + 2).cast("int").alias("label"),
+    )
+    settings = [models.Boosting(3, 0.3, 2)]
+    few = models.counted(rows)
+    assert few.count() < 100 and few.agg(F.sum("weight")).first()[0] == 600
+    scores = models.search(settings, few, 3)[0][1]
+    assert 0 < scores == pytest.approx(models.search(settings, rows, 3)[0][1])
