@@ -137,7 +137,7 @@ def number_rows(rows: DataFrame, shards: int) -> DataFrame:
     rows = rows.withColumn("run", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(runs)))
     counts = rows.groupBy("shard", "run").count()
     starts = materialized(counts.select("shard", "run", (F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")).alias("start")))
-    place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("doc_id"))
+    place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("doc_id", "text_key"))
     return sized_join(rows.withColumn("place", place), starts, ["shard", "run"]).withColumn(
         "slot", F.col("start") + F.col("place") - 1).drop("run", "place", "start")
 

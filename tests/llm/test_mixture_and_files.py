@@ -136,3 +136,17 @@ def test_pipeline(spark, tmp_path):
     for name, table in (("documents", docs), ("labels", spark.read.parquet(f"{folder}/labels.parquet")), ("benchmark", spark.read.parquet(f"{folder}/benchmark.parquet"))):
         table.limit(0).write.parquet(f"{empty}/{name}.parquet")
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_slots_do_not_depend_on_the_order_of_rows(spark):
+    # several texts under one id, null and empty ones too, made up for the test
+    rows = [(i % 5, None if i % 11 == 0 else "x" * (i % 7) + str(i % 13)) for i in range(120)]
+    results = []
+    for order, parts in ((rows, 1), (rows[::-1], 5)):
+        docs = spark.createDataFrame(order, "doc_id long, text string").withColumns({"source": F.lit("s"), "lang": F.lit(None).cast("string")})
+        placed = shard_documents(docs.repartition(parts), 3).select("doc_id", "text_crc32", "shard", "slot").collect()
+        results.append(sorted(placed, key=lambda r: (r["shard"], r["slot"])))
+    assert results[0] == results[1]
+    for shard in {r["shard"] for r in results[0]}:
+        slots = [r["slot"] for r in results[0] if r["shard"] == shard]
+        assert slots == list(range(len(slots)))
