@@ -1,4 +1,4 @@
-"""Embedding near-duplicates by Euclidean p-stable hashing."""
+"""Embedding near-duplicates by hashing to the nearest of random directions."""
 
 from __future__ import annotations
 
@@ -16,29 +16,47 @@ from payrisk.llm.components import connected_components
 
 #: Vectors compared in one block; fuller buckets are cut into blocks.
 BLOCK = 1024
-#: Distance of unrelated unit vectors, for choosing the number of projections.
-FAR = 1.2
+#: Unrelated vectors that may share a bucket, on average.
+CROWD = 1024
+#: Most directions that one hash chooses from, and so the slots (twice as many) it tells apart.
+DIRECTIONS = 512
+#: Bits of the sketch that stands for a vector until a near one is found.
+SKETCH = 128
 
 
-def collision(distance: float, width: float) -> float:
-    """Chance that one Gaussian projection puts two points in the same slot."""
-    r = width / distance
-    return math.erf(r / math.sqrt(2)) - math.sqrt(2 / math.pi) / r * (1 - math.exp(-r * r / 2))
+def collision(cosine: float, directions: int, pairs: int = 10_000) -> float:
+    """Chance that two vectors are nearest to the same of ``directions`` random lines, on the same side.
+
+    Their lengths along random lines are normal numbers correlated by the
+    cosine, so the chance is the same in any dimension. It is counted over drawn
+    pairs, less three standard errors.
+    """
+    rng = np.random.default_rng(directions)
+    a = rng.standard_normal((pairs, directions))
+    b = cosine * a + math.sqrt(max(1 - cosine * cosine, 0)) * rng.standard_normal((pairs, directions))
+    share = float((_nearest(a) == _nearest(b)).mean())
+    return min(max(share - 3 * math.sqrt(share * (1 - share) / pairs), 1e-3), 1 - 1e-9)
 
 
-def table_plan(vectors: int, threshold: float, miss: float) -> tuple[float, int, int]:
-    """Slot width, projections per table, and tables.
+def table_plan(vectors: int, threshold: float, miss: float) -> tuple[int, int, int]:
+    """Directions of each hash, hashes per table, and tables.
 
-    More vectors get more projections, so buckets of unrelated vectors keep
-    their size; tables are added until a pair right at the threshold is missed
-    in all of them with a chance of at most ``miss``. Closer pairs are missed
-    far more rarely.
+    More vectors get more slots, so buckets of unrelated vectors keep their
+    size; tables are added until a pair right at the threshold is missed in all
+    of them with a chance of at most ``miss``. Closer pairs are missed far more
+    rarely.
     """
-    near = max(math.sqrt(max(2 - 2 * threshold, 0)), 1e-3)
-    width = 4 * near
-    projections = max(2, math.ceil(math.log(max(vectors, 1) / 256) / -math.log(collision(max(FAR, near), width))))
-    hit = collision(near, width) ** projections
-    return width, projections, max(1, math.ceil(math.log(miss) / math.log1p(-hit)))
+    slots = max(2, vectors / CROWD)
+    hashes = math.ceil(math.log(slots) / math.log(2 * DIRECTIONS))
+    directions = math.ceil(slots ** (1 / hashes) / 2)
+    hit = collision(threshold, directions) ** hashes
+    return directions, hashes, max(1, math.ceil(math.log(miss) / math.log1p(-hit)))
+
+
+def _nearest(along: np.ndarray) -> np.ndarray:
+    """Slot of the line along which each vector is longest, from its lengths on the last axis."""
+    at = np.abs(along).argmax(axis=-1)
+    return 2 * at + (np.take_along_axis(along, at[..., None], -1)[..., 0] > 0)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -61,9 +79,14 @@ def _roots(linked: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _bucket_rows(vectors: DataFrame, plan: tuple[float, int, int], seed: int) -> DataFrame:
-    """Each vector once for each hash table, with its bucket there and the buckets in all tables."""
-    width, projections, tables = plan
+def _bucket_rows(vectors: DataFrame, plan: tuple[int, int, int], seed: int, sketched: bool) -> DataFrame:
+    """Each vector once for each hash table, with its bucket there.
+
+    ``sketched`` rows carry a short sketch for the vector. The others carry the
+    vector and its slots in all tables, and only for the tables in ``turns``.
+    """
+    directions, hashes, tables = plan
+    carried = ["node"] if sketched else ["node", "copies", "vector"]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn: dict[int, tuple] = {}
@@ -72,38 +95,78 @@ def _bucket_rows(vectors: DataFrame, plan: tuple[float, int, int], seed: int) ->
             for (dim,), part in rows.groupby([rows["vector"].map(len)]):
                 if dim not in drawn:
                     rng = np.random.default_rng([seed, dim])
-                    drawn[dim] = (
-                        rng.standard_normal((dim, projections * tables)),
-                        rng.uniform(0, width, projections * tables),
-                        rng.integers(1, 2**62, projections, dtype=np.int64) | 1,
-                    )
-                directions, shifts, mix = drawn[dim]
+                    drawn[dim] = rng.standard_normal((dim, tables * hashes * directions)), rng.standard_normal((dim, SKETCH))
+                lines, planes = drawn[dim]
                 for at in range(0, len(part), 512):
                     some = part.iloc[at : at + 512]
-                    slots = np.floor((_unit(np.stack(some["vector"].to_numpy())) @ directions + shifts) / width)
-                    keys = (slots.astype(np.int64).reshape(len(some), tables, projections) * mix).sum(axis=2)
-                    keys ^= some["part"].to_numpy()[:, None]
-                    yield pa.RecordBatch.from_pandas(
-                        pd.DataFrame({
-                            "turn": np.tile(np.arange(tables, dtype=np.int32), len(some)),
-                            "bucket": keys.reshape(-1),
-                            "keys": [k for k in keys for _ in range(tables)],
-                            **{c: some[c].to_numpy().repeat(tables) for c in ("node", "copies", "vector")},
-                        }),
-                        schema=schema, preserve_index=False,
-                    )
+                    unit = _unit(np.stack(some["vector"].to_numpy()))
+                    slots = _nearest((unit @ lines).reshape(len(some), tables, hashes, directions))
+                    keys = (slots * (2 * DIRECTIONS) ** np.arange(hashes)).sum(axis=2)
+                    if sketched:
+                        row, turn = np.divmod(np.arange(len(some) * tables), tables)
+                        more = {"sketch": [x.tobytes() for x in np.packbits(unit @ planes > 0, axis=1)]}
+                    else:
+                        row = np.arange(len(some)).repeat(some["turns"].map(len))
+                        turn = np.concatenate(some["turns"].to_numpy())
+                        more = {"keys": [k.tobytes() for k in keys]}
+                    own = some[carried].assign(**more).iloc[row]
+                    own = own.assign(turn=turn.astype(np.int32), bucket=keys[row, turn] ^ some["part"].to_numpy()[row])
+                    yield pa.RecordBatch.from_pandas(own[schema.names], schema=schema, preserve_index=False)
 
     item = pa.float32() if dict(vectors.dtypes)["vector"] == "array<float>" else pa.float64()
     kind = "float" if item == pa.float32() else "double"
-    schema = pa.schema([
-        ("turn", pa.int32()), ("bucket", pa.int64()), ("keys", pa.list_(pa.int64())),
-        ("node", pa.int64()), ("copies", pa.int64()), ("vector", pa.list_(item)),
-    ])
-    return vectors.mapInArrow(
-        place, f"turn int, bucket long, keys array<long>, node long, copies long, vector array<{kind}>"
+    fields, names = [("turn", pa.int32()), ("bucket", pa.int64()), ("node", pa.int64())], "turn int, bucket long, node long"
+    if sketched:
+        fields, names = [*fields, ("sketch", pa.binary())], f"{names}, sketch binary"
+    else:
+        fields += [("copies", pa.int64()), ("keys", pa.binary()), ("vector", pa.list_(item))]
+        names += f", copies long, keys binary, vector array<{kind}>"
+    schema = pa.schema(fields)
+    return vectors.mapInArrow(place, names)
+
+
+def _meetings(placed: DataFrame) -> DataFrame:
+    """The rows of each bucket, or of each pair of its blocks if it has over ``BLOCK`` rows."""
+    full = materialized(
+        placed.groupBy("turn", "bucket").count().where(F.col("count") > BLOCK)
+        .select("turn", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    )
+    carried = [c for c in placed.columns if c not in ("turn", "bucket")]
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    return (
+        sized_join(placed, full, ["turn", "bucket"])
+        .withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
+        .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
+        .groupBy("turn", "bucket", "x", "y")
+        .agg(F.collect_list(F.struct(*carried, (F.col("own") == F.col("x")).alias("first"))).alias("rows"))
+        .where(F.size("rows") > 1)
+        .select("turn", (F.col("x") == F.col("y")).alias("same"), "rows")
     )
 
 
+def _may_link(threshold: float):
+    """Vectors whose sketch is near another one's in the same block.
+
+    Vectors at the threshold differ in a known share of the bits; five standard
+    deviations more are let through.
+    """
+    share = math.acos(min(threshold, 1)) / math.pi
+    differ = SKETCH * share + 5 * math.sqrt(SKETCH * share * (1 - share)) + 1
+
+    def may_link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for turn, rows in zip(batch["turn"], batch["rows"]):
+                bits = np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint8).reshape(len(rows), -1)
+                signs = np.unpackbits(bits, axis=1).astype(np.float32) * 2 - 1
+                near = signs @ signs.T >= SKETCH - 2 * differ
+                np.fill_diagonal(near, False)
+                seen = np.flatnonzero(near.any(axis=1))
+                yield pd.DataFrame({"node": np.array([r["node"] for r in rows])[seen], "turn": np.full(len(seen), turn)})
+
+    return may_link
+
+
 def _compare(threshold: float):
     """Links inside each block, as counts and a spanning star for each vector."""
 
@@ -113,7 +176,7 @@ def _compare(threshold: float):
             for turn, same, rows in zip(batch["turn"], batch["same"], batch["rows"]):
                 unit = _unit(np.array([r["vector"] for r in rows]))
                 node = np.array([r["node"] for r in rows])
-                keys = np.array([r["keys"] for r in rows])
+                keys = np.frombuffer(b"".join(r["keys"] for r in rows), np.int64).reshape(len(rows), -1)
                 copies = np.array([r["copies"] for r in rows])
                 first = np.array([r["first"] for r in rows])
                 linked = unit @ unit.T >= threshold
@@ -145,10 +208,11 @@ def embedding_groups(
     vectors linked directly), ``component_id`` (smallest ``vec_id`` reachable,
     its own included) and ``kept`` (it is that smallest one).
 
-    Quantised random projections put each normalised vector into a bucket of
-    several tables, and vectors that share a bucket are compared exactly, in
-    double precision. A pair at the threshold is missed with a chance of at
-    most ``miss``, so each cosine that counts is exact but recall is not certain.
+    The nearest of random directions put each vector into a bucket of several
+    tables. Short sketches tell which vectors may have a near one in a bucket;
+    only those are sent there whole and compared exactly, in double precision. A
+    pair at the threshold is missed with a chance of about ``miss``, so each
+    cosine that counts is exact but recall is not certain.
 
     Equal vectors are compared once and counted by their number. A bucket of
     over ``BLOCK`` vectors is cut into blocks that meet in pairs, each pair in
@@ -163,34 +227,22 @@ def embedding_groups(
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0)
     )
-    rows = materialized(vectors.select(
+    rows = vectors.select(
         "vec_id", F.when(valid, F.xxhash64(group, "embedding")).alias("node"),
         F.xxhash64(group, F.size("embedding")).alias("part"), F.col("embedding").alias("vector"),
-    ))
+    )
     classes = materialized(
         rows.where("node is not null").groupBy("node").agg(
             F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first_id"),
             F.first("part").alias("part"), F.first("vector").alias("vector"))
     )
     plan = table_plan(classes.count(), threshold, miss)
-    placed = _bucket_rows(classes.select("node", "copies", "part", "vector"), plan, seed)
-    full = materialized(
-        placed.groupBy("turn", "bucket").count().where(F.col("count") > BLOCK)
-        .select("turn", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    )
-    blocks = F.coalesce("blocks", F.lit(1))
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    pairs = (
-        sized_join(placed, full, ["turn", "bucket"])
-        .withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
-        .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
-        .groupBy("turn", "bucket", "x", "y")
-        .agg(F.collect_list(F.struct("node", "copies", "keys", "vector", (F.col("own") == F.col("x")).alias("first"))).alias("rows"))
-        .where(F.size("rows") > 1)
-        .select("turn", (F.col("x") == F.col("y")).alias("same"), "rows")
-    )
+    whole = classes.select("node", "copies", "part", "vector")
+    near = _meetings(_bucket_rows(whole, plan, seed, sketched=True)).mapInPandas(_may_link(threshold), "node long, turn int")
+    turns = materialized(near.groupBy("node").agg(F.sort_array(F.collect_set("turn")).alias("turns")))
+    placed = _bucket_rows(sized_join(whole, turns, "node", "inner"), plan, seed, sketched=False)
     found = materialized(
-        pairs.mapInPandas(_compare(threshold), "node long, links long, to long")
+        _meetings(placed).mapInPandas(_compare(threshold), "node long, links long, to long")
     )
     components = connected_components(found.select(F.col("node").alias("a"), F.col("to").alias("b")))
     linked = (

@@ -88,6 +88,11 @@ def test_embedding_groups(spark, monkeypatch, block):
     assert embeddings.embedding_groups(df.limit(0)).count() == 0
 
 
+def test_hash_tables_hardly_grow_with_the_vectors():
+    few, many = (embeddings.table_plan(n, 0.93, 1e-4)[2] for n in (10_000, 1_000_000))
+    assert many <= 2 * few
+
+
 def test_boilerplate_lines(spark):
     rows = [(i, f"Own line {i}\n  Subscribe NOW \r\n\nshared by few", f"site{i % 6}") for i in range(30)]
     rows = [(i, t if int(s[4:]) < 3 else t.replace("shared by few", "else"), s) for i, t, s in rows]
