@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from payrisk.functions import mean_half_even
 from payrisk.operators import knn, metrics, sampling
 from payrisk.operators.quantiles import quantiles
-from payrisk.plans import stats
+from payrisk.plans import models, stats
 
 
 def _np_linear(values, p):
@@ -70,6 +70,22 @@ def test_exact_half_even_mean(spark):
     assert [r["m"] for r in df.collect()] == [1.0, 1.02, -1.02, 0.33, None]
 
 
+def test_first_rows_are_those_ranked_first(spark):
+    df = spark.range(9000).select(F.col("id").alias("transaction_id"), (F.col("id") % 9 == 0).cast("int").alias("label"))
+    ranked = sampling.hash_rank(df, "transaction_id", 42, "split", by=["label"])
+    wanted = ranked.where(F.col(sampling.RANK) <= F.when(F.col("label") == 1, 200).otherwise(7000))
+    wanted = {r["transaction_id"] for r in wanted.collect()}
+    first = sampling.first_rows(df, "transaction_id", "label", 42, "split", {0: 7000, 1: 200})
+    assert {r["transaction_id"] for r in df.where(first).collect()} == wanted
+    assert not df.where(sampling.first_rows(df, "transaction_id", "label", 42, "split", {0: 0, 1: 0})).count()
+
+
+def test_training_rows_lie_in_a_bounded_number_of_partitions(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 10)
+    rows = spark.range(5000).withColumnRenamed("id", "transaction_id")
+    assert models.in_fixed_order(rows).rdd.getNumPartitions() <= models.MOST_PARTITIONS
+
+
 def test_hash_rank_splits_are_exact_and_stable(spark):
     rows = [(i, 1 if i % 7 == 0 else 0) for i in range(1, 2001)]
     df = spark.createDataFrame(rows, "transaction_id long, label int")
