@@ -76,6 +76,12 @@ def test_every_threshold(spark):
     assert [r["threshold_percent"] for r in got if r["is_best"]] == [best] and len(got) == 99
 
 
+def test_scores_are_computed_once_for_all_thresholds(spark):
+    scored = spark.range(50).select(F.sqrt(F.col("id") / 50).alias("probability"), (F.col("id") % 2).alias("label"))
+    assert "SQRT" in scored._jdf.queryExecution().toString()
+    assert "SQRT" not in by_threshold(scored)._jdf.queryExecution().toString()
+
+
 def test_clients_scored_from_a_saved_model(spark, sf001):
     got = score_new_clients(spark, sf001).collect()
     job = Job(spark, sf001)
