@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions import default_label, is_default, ntz_to_epoch
 from payrisk.jobs.common import Job
-from payrisk.jobs.warehouse import analysis, payment_facts
+from payrisk.jobs.warehouse import analysis, paying_types, payment_facts
 from payrisk.plans import features as feat
 from payrisk.plans import quality, reports, risk, stats
 from payrisk.plans.history import payment_history
@@ -172,11 +172,11 @@ def attribute_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = analysis(Job(spark, data_dir))
-    vocab = feat.type_vocabulary(rows)
+    job = Job(spark, data_dir)
+    vocab = paying_types(job)
     names = feat.transaction_names(vocab) + ["default"]
     cols = feat.transaction_columns(vocab) + [default_label()]
-    return stats.correlation_matrix(rows, dict(zip(names, cols)), decimals=2)
+    return stats.correlation_matrix(analysis(job), dict(zip(names, cols)), decimals=2)
 
 
 def age_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,8 +241,8 @@ def attribute_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = analysis(Job(spark, data_dir))
-    return feat.feature_rows(rows, feat.transaction_columns(feat.type_vocabulary(rows)))
+    job = Job(spark, data_dir)
+    return feat.feature_rows(analysis(job), feat.transaction_columns(paying_types(job)))
 
 
 ZSCORE_COLUMNS = feat.HISTORY_FEATURES + ["entity_age"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from payrisk.functions import epoch_to_ntz, is_default, is_paid, mean_half_even, money, round_half_even
 from payrisk.jobs import sampling as sampling_jobs
 from payrisk.jobs.common import Job
-from payrisk.jobs.warehouse import analysis
+from payrisk.jobs.warehouse import analysis, paying_types
 from payrisk.operators import knn, metrics, sampling
 from payrisk.operators.joins import lookup_join
 from payrisk.operators.persist import reuse
@@ -34,8 +34,7 @@ class TransactionData:
 
     def __init__(self, job: Job):
         self.job = job
-        paying = job.clients().join(job.raw_payments().select("client_id"), "client_id", "left_semi")
-        self.vocab = feat.type_vocabulary(paying)
+        self.vocab = paying_types(job)
         self.names = feat.transaction_names(self.vocab)
         self.features = feat.complete(feat.feature_rows(analysis(job), feat.transaction_columns(self.vocab)))
 

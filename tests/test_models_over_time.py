@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from payrisk.jobs.common import Job
 from payrisk.jobs.models import score_new_clients, walk_forward
-from payrisk.jobs.warehouse import analysis
+from payrisk.jobs.warehouse import analysis, paying_types
 from payrisk.operators.metrics import by_threshold
 from payrisk.plans import models
 from payrisk.plans.drift import feature_drift
+from payrisk.plans.features import type_vocabulary
 from payrisk.plans.models import Forest
 
 
@@ -76,6 +77,11 @@ def test_every_threshold(spark):
     assert [r["threshold_percent"] for r in got if r["is_best"]] == [best] and len(got) == 99
 
 
+def test_types_are_those_of_the_analysis_rows(spark, sf001):
+    job = Job(spark, sf001)
+    assert paying_types(job) == type_vocabulary(analysis(job))
+
+
 def test_scores_are_computed_once_for_all_thresholds(spark):
     scored = spark.range(50).select(F.sqrt(F.col("id") / 50).alias("probability"), (F.col("id") % 2).alias("label"))
     assert "SQRT" in scored._jdf.queryExecution().toString()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import random
+from decimal import Decimal
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -70,6 +72,14 @@ def test_exact_half_even_mean(spark):
     assert [r["m"] for r in df.collect()] == [1.0, 1.02, -1.02, 0.33, None]
 
 
+def test_means_round_as_decimals_do(spark):
+    rows = [(Decimal(i * i * 7919 % 100_003 - 50_000).scaleb(-2), i % 41 + 1) for i in range(4000)] + [(Decimal("-0.01"), 9)]
+    df = spark.createDataFrame(rows, "s decimal(28,8), n long").select("s", "n", mean_half_even("s", "n", 2).alias("m"))
+    for r in df.collect():
+        wanted = Fraction(r["s"]) / r["n"] * 100
+        assert r["m"] == round(wanted) / 100 and str(r["m"]) != "-0.0"
+
+
 def test_first_rows_are_those_ranked_first(spark):
     df = spark.range(9000).select(F.col("id").alias("transaction_id"), (F.col("id") % 9 == 0).cast("int").alias("label"))
     ranked = sampling.hash_rank(df, "transaction_id", 42, "split", by=["label"])
