@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions import is_default, round_half_even
 from payrisk.functions.distributions import chi2_sf_col, t_two_sided_col
+from payrisk.operators.persist import reuse
 from payrisk.operators.quantiles import quantile_row
 
 SIGNIFICANCE = 0.05
@@ -79,17 +80,22 @@ def pooled_t_test(values: DataFrame, value: str, group_a, group_b) -> DataFrame:
 
 
 def _moment_partials(d: int):
-    """Per partition, pairwise moments over rows where both values are present."""
+    """Per partition, pairwise moments over rows where both values are present.
+
+    Values are taken from the partition's first value of their column (``ai``, ``aj``).
+    """
 
     def run(batches):
         import numpy as np
         import pandas as pd
 
-        acc = None
+        acc, start = None, np.full(d, np.nan)
         for pdf in batches:
             x = pdf.to_numpy(dtype="float64", na_value=np.nan)
             z = (~np.isnan(x)).astype("float64")
-            x = np.where(z > 0, x, 0.0)
+            if len(x):
+                start = np.where(np.isnan(start), x[z.argmax(axis=0), np.arange(d)], start)
+            x = np.where(z > 0, x - start, 0.0)
             part = np.stack([z.T @ z, x.T @ z, (x * x).T @ z, x.T @ x])
             acc = part if acc is None else acc + part
         if acc is None:
@@ -99,8 +105,11 @@ def _moment_partials(d: int):
             {
                 "i": i.ravel().astype("int32"),
                 "j": j.ravel().astype("int32"),
+                "ai": start[i.ravel()],
+                "aj": start[j.ravel()],
                 "n": acc[0].ravel(),
                 "sa": acc[1].ravel(),
+                "sb": acc[1].T.ravel(),
                 "saa": acc[2].ravel(),
                 "sab": acc[3].ravel(),
             }
@@ -114,21 +123,34 @@ def correlation_matrix(df: DataFrame, variables: dict[str, Column], decimals: in
     the rows where both are non-NULL; NULL for fewer than two such rows or a
     variable constant over them.
 
-    Values are shifted by their column minimum (exact for constants), then
-    each partition adds up its pairwise moment matrices with numpy; only
-    these d x d partials are shuffled and summed. The result is exactly
-    symmetric with 1 on the defined diagonal.
+    The rows are read once. Each partition adds up its pairwise moment matrices
+    with numpy, from its own first values; only these d x d partials are kept,
+    moved to starting values that all share (exact for constants) and summed.
+    The result is exactly symmetric with 1 on the defined diagonal.
     """
     names = list(variables)
     d = len(names)
     cols = [f"_v{i}" for i in range(d)]
     base = df.select(*[c.cast("double").alias(n) for n, c in zip(cols, variables.values())])
     base = base.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) for c in cols])
-    mins = base.agg(*[F.min(c).alias(f"_m{c}") for c in cols])
-    shifted = base.crossJoin(F.broadcast(mins)).select(*[(F.col(c) - F.col(f"_m{c}")).alias(c) for c in cols])
-    schema = "i int, j int, n double, sa double, saa double, sab double"
-    parts = shifted.mapInPandas(_moment_partials(d), schema)
-    m = parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "saa", "sab"]])
+    schema = "i int, j int, ai double, aj double, n double, sa double, sb double, saa double, sab double"
+    parts = base.mapInPandas(_moment_partials(d), schema)
+
+    def moved(start: str, variable: str) -> Column:
+        """How far a partition's starting value lies above the smallest one."""
+        known = F.when(F.col("n") > 0, F.col(start))
+        return F.coalesce(known - F.min(known).over(Window.partitionBy(variable)), F.lit(0.0))
+
+    n, a, b = F.col("n"), F.col("_da"), F.col("_db")
+    sums = {
+        "n": n,
+        "sa": F.col("sa") + n * a,
+        "saa": F.col("saa") + 2 * a * F.col("sa") + n * a * a,
+        "sab": F.col("sab") + a * F.col("sb") + b * F.col("sa") + n * a * b,
+    }
+    placed = parts.withColumns({"_da": moved("ai", "i"), "_db": moved("aj", "j")})
+    # d x d rows, read by several branches
+    m = reuse(placed.groupBy("i", "j").agg(*[F.sum(c).alias(name) for name, c in sums.items()]))
     t = m.alias("t")
     u = m.alias("u")
     pair = t.join(u, (F.col("t.i") == F.col("u.j")) & (F.col("t.j") == F.col("u.i")))

@@ -246,6 +246,25 @@ def test_pairwise_correlation(spark):
     assert got[("a", "c")] is None and got[("c", "c")] is None
 
 
+def test_correlation_reads_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [(float(i), float(i * i % 17), 1e9 + i % 3, 4.1) for i in range(200)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(5).mapInPandas(watched, "a double, b double, c double, d double")
+    got = {(r[0], r[1]): r[2] for r in stats.correlation_matrix(df, {c: F.col(c) for c in "abcd"}).collect()}
+    wanted = np.corrcoef(np.array(rows)[:, :3].T)
+    for i, a in enumerate("abc"):
+        assert got[(a, "d")] is None
+        for j, b in enumerate("abc"):
+            assert got[(a, b)] == pytest.approx(wanted[i, j], abs=1e-9)
+    assert seen.value == 200
+
+
 def test_box_and_histogram(spark):
     df = spark.createDataFrame([(v,) for v in [1.0, 2.0, 3.0, 4.0, 100.0]], "x double").withColumn("g", F.lit("k"))
     box = stats.box_summary(df, "x", ["g"]).collect()[0]
