@@ -146,7 +146,7 @@ def contract_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
-    return reports.client_history_rollup(payment_facts(payment_history(job.payments(), job.slices())))
+    return reports.client_history_rollup(payment_facts(payment_history(job.payment_lines(), job.slices(), repeats=True)))
 
 
 # -- statistics --------------------------------------------------------------------------------

@@ -20,14 +20,15 @@ def analysis_rows(
     clients: DataFrame,
     as_of: dt.date | None = None,
     plan: SlicePlan | None = None,
+    repeats: bool = False,
 ) -> DataFrame:
     """History per payment joined (inner) to resolved clients.
 
-    ``payments`` are clean (one row per id) and ``clients`` resolved (one row
-    per client). Payments of NULL or unknown clients drop out.
+    ``payments`` are clean (one row per id), or with ``repeats`` normalized
+    lines that may repeat, and ``clients`` resolved (one row per client). Payments of NULL or unknown clients drop out.
     """
     plan = plan or history_slices(payments)
-    hist = payment_history(payments, plan)
+    hist = payment_history(payments, plan, repeats)
     year = as_of_year(as_of)
     attrs = clients.select(
         "client_id",

@@ -66,6 +66,16 @@ def test_sliced_history_equals_unsliced(spark, sf001):
         assert sorted(whole.collect()) == sorted(sliced.collect())
 
 
+@pytest.mark.parametrize("slice_rows", [10**9, 50])
+def test_repeated_lines_count_once(spark, sf001, slice_rows):
+    job = Job(spark, sf001)
+    clean, lines = job.payments().cache(), job.payment_lines()
+    lines = lines.unionByName(lines.where("transaction_id % 3 = 0")).repartition(7)
+    plan = history_slices(clean, slice_rows)
+    got = payment_history(lines, plan, repeats=True)
+    assert sorted(got.collect(), key=str) == sorted(payment_history(clean, plan).collect(), key=str)
+
+
 def test_history_ignores_later_ids(spark, sf001):
     job = Job(spark, sf001)
     payments = job.payments().cache()
