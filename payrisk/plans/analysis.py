@@ -42,8 +42,8 @@ def analysis_rows(
 
 
 def write_analysis_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows as a new CSV folder with a header."""
-    write_csv_folder(rows, path)
+    """Write the rows as a new CSV folder with a header, in compressed files."""
+    write_csv_folder(rows, path, "gzip")
 
 
 def read_analysis_csv(spark: SparkSession, path: str) -> DataFrame:

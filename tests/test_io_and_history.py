@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payrisk.jobs.common import Job
-from payrisk.plans.analysis import read_analysis_csv, write_analysis_csv
+from payrisk.plans.analysis import analysis_rows, read_analysis_csv, write_analysis_csv
 from payrisk.plans.history import history_slices, payment_history, payment_history_as_written
 from payrisk.sources import schemas
 from payrisk.sources.files import MissingColumnsError, read_csv_by_name, read_payments
@@ -76,6 +76,14 @@ def test_repeated_lines_count_once(spark, sf001, slice_rows):
     assert sorted(got.collect(), key=str) == sorted(payment_history(clean, plan).collect(), key=str)
 
 
+def test_stored_analysis_is_compressed(spark, sf001, scratch):
+    path = os.path.join(scratch, "small_analysis")
+    rows = analysis_rows(Job(spark, sf001).payments(), Job(spark, sf001).clients()).cache()
+    write_analysis_csv(rows, path)
+    assert all(f.endswith(".csv.gz") for f in os.listdir(path) if f.startswith("part-"))
+    assert sorted(read_analysis_csv(spark, path).collect(), key=str) == sorted(rows.collect(), key=str)
+
+
 def test_history_ignores_later_ids(spark, sf001):
     job = Job(spark, sf001)
     payments = job.payments().cache()
