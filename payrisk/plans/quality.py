@@ -79,35 +79,30 @@ def validate_clients(raw: DataFrame, rules: DataFrame, as_of_year: int, min_year
     )
 
 
-def _profile(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in columns:
-        dtype = df.schema[c].dataType.simpleString()
-        v = nan_to_null(c) if dtype in ("double", "float") else F.col(c)
-        aggs.append(F.count(v).alias(f"{c}__nn"))
-        aggs.append(F.count_distinct(v).alias(f"{c}__nd"))
-    agg = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
-                F.col(f"{c}__nn").alias("non_null"),
-                (F.col("_rows") - F.col(f"{c}__nn")).alias("nulls"),
-                F.col(f"{c}__nd").alias("distinct_values"),
-            )
-            for c in columns
-        ]
-    )
-    return agg.select(F.lit(table).alias("table_name"), F.inline(rows))
+def _profile(df: DataFrame, table: str, column: str) -> DataFrame:
+    """One row for a column, from its distinct values and their numbers.
+
+    Each column is read and grouped by itself, so a task holds single values,
+    not a row for every column of every line.
+    """
+    dtype = df.schema[column].dataType.simpleString()
+    value = nan_to_null(column) if dtype in ("double", "float") else F.col(column)
+    values = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("lines"))
+    null = F.col("value").isNull()
+
+    def lines(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("lines"))), F.lit(0))
+
+    return values.agg(lines(~null).alias("non_null"), lines(null).alias("nulls"), F.count("value").alias("distinct_values")).select(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(dtype).alias("data_type"), "non_null", "nulls", "distinct_values")
 
 
 def column_profile(payments_raw: DataFrame, clients_raw: DataFrame) -> DataFrame:
     """Type, non-null, null and distinct non-null counts of every file column;
     every line counts, repeats included, and NaN counts as NULL."""
-    return _profile(payments_raw, "payments", PAYMENT_COLUMNS).unionByName(
-        _profile(clients_raw, "client_entities", CLIENT_COLUMNS)
-    )
+    parts = [_profile(payments_raw, "payments", c) for c in PAYMENT_COLUMNS]
+    parts += [_profile(clients_raw, "client_entities", c) for c in CLIENT_COLUMNS]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def payment_client_coverage(payments_raw: DataFrame, clients_raw: DataFrame) -> DataFrame:

@@ -74,3 +74,13 @@ def test_tail_probabilities():
     assert chi2_sf(1400.0, 2) == pytest.approx(math.exp(-700), rel=1e-9)
     assert t_two_sided(1.0, 1) == pytest.approx(0.5, rel=1e-9)
     assert t_two_sided(1.0, 2) == pytest.approx(1 - 1 / math.sqrt(3), rel=1e-9)
+
+
+def test_profile_reads_each_column_by_itself(spark):
+    raw = spark.createDataFrame([(1, 1, None, 0, float("nan"), "a"), (1, 2, None, 0, 5.0, "A"), (2, 2, None, 0, 5.0, None)], schemas.PAYMENTS)
+    clients = spark.createDataFrame([], schemas.CLIENTS)
+    out = quality.column_profile(raw, clients)
+    assert "Expand" not in out._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r["table_name"], r["column_name"]): tuple(r)[3:] for r in out.collect()}
+    assert [got["payments", c] for c in quality.PAYMENT_COLUMNS] == [(3, 0, 2), (3, 0, 2), (0, 3, 0), (3, 0, 1), (2, 1, 1), (2, 1, 2)]
+    assert len(got) == 9 and got["client_entities", "client_id"] == (0, 0, 0)
