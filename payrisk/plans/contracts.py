@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions import is_default, is_paid, money
-from payrisk.operators.history import SlicePlan, assign_slices, plan_slices, running_sums
+from payrisk.operators.history import HOT, SLICE, SlicePlan, assign_slices, plan_slices, running_sums
 
 
 def _missed_amount() -> Column:
@@ -20,22 +20,32 @@ def contract_slices(payments: DataFrame, slice_rows: int | None = None) -> Slice
     return plan_slices(payments.select("contract_id", "transaction_id"), "contract_id", "transaction_id", slice_rows)
 
 
-def missed_payment_runs(payments: DataFrame, plan: SlicePlan | None = None) -> DataFrame:
+def _in_runs(counted: DataFrame) -> DataFrame:
+    """Defaults, and the paid rows that may end a run: those after a default, or first in a later part of a long contract."""
+    before = Window.partitionBy("contract_id", SLICE).orderBy("transaction_id").rowsBetween(Window.unboundedPreceding, -1)
+    missed = F.last(F.when(is_default() | is_paid(), is_default()), ignorenulls=True).over(before)
+    return counted.withColumn("_after_missed", F.coalesce(missed, F.col(HOT))).where(is_default() | (is_paid() & F.col("_after_missed")))
+
+
+def missed_payment_runs(payments: DataFrame, plan: SlicePlan | None = None, repeats: bool = False) -> DataFrame:
     """Runs of consecutive defaults of each contract, in transaction-id order.
 
+    With ``repeats``, ``payments`` are normalized lines that may repeat; each counts once.
+
     Only a paid row ends a run; rows without a code do neither. All rows after
     a contract's k-th paid row, up to and including the next one, share the
     count of paid rows before them. So a run is the defaults with one such
     count, and the paid row with the same count is the one that ends it. The
     count is a running sum that holds for sliced contracts too, and a run of any
-    length is one group of an aggregation.
+    length is one group of an aggregation. Paid rows that end no run are left out
+    before it, as they would be a group each.
     """
     known = payments.where(F.col("contract_id").isNotNull())
     plan = plan or contract_slices(known)
     rows = assign_slices(known.select("contract_id", "transaction_id", "payment_amt", "payment_code"), plan)
-    counted = running_sums(rows, "contract_id", ["transaction_id"], {"_paid": is_paid().cast("long")}, hot=bool(plan.hot))
+    counted = running_sums(rows, "contract_id", ["transaction_id"], {"_paid": is_paid().cast("long")}, hot=bool(plan.hot), repeats=repeats)
     missed = F.when(is_default(), F.col("transaction_id"))
-    runs = counted.groupBy("contract_id", "_paid").agg(
+    runs = _in_runs(counted).groupBy("contract_id", "_paid").agg(
         F.min(missed).alias("first_transaction_id"),
         F.max(missed).alias("last_transaction_id"),
         F.count(missed).alias("missed_payments"),

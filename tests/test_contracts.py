@@ -48,6 +48,15 @@ def test_runs_equal_a_walk(spark, slice_rows):
     assert sorted(got, key=str) == walk(rows)
 
 
+@pytest.mark.parametrize("slice_rows", [10**9, 20])
+def test_repeated_lines_make_no_longer_runs(spark, slice_rows):
+    rng = random.Random(6)
+    rows = [(i, i % 4, 2.5, rng.choice(["DEFAULT", "PAYMENT", "PAYMENT", None])) for i in range(400)]
+    lines = spark.createDataFrame(rows + rows[::3], PAYMENTS).repartition(5)
+    got = missed_payment_runs(lines, contract_slices(lines, slice_rows), repeats=True).collect()
+    assert sorted((tuple(r) for r in got), key=str) == walk(rows)
+
+
 def test_slices_stay_even_with_an_outlying_id(spark):
     ids = [(1, i) for i in range(20_000)] + [(1, 10**15)] + [(None, -i) for i in range(5_000)] + [(2, 7)]
     df = spark.createDataFrame(ids, "k long, i long")
