@@ -20,8 +20,9 @@ TEST_FRACTION = 0.2
 
 def labelled(job: Job) -> DataFrame:
     """One row per analysis transaction with its default label."""
-    rows = reports.analysis_base(job.payments(), job.clients(), job.as_of.year)
-    return rows.select("transaction_id", default_label().alias("label"))
+    # lines of one id are copies, so these columns tell them apart as the whole lines do
+    lines = job.payment_lines().select("transaction_id", "client_id", default_label().alias("label")).distinct()
+    return reports.analysis_base(lines, job.clients(), job.as_of.year).select("transaction_id", "label")
 
 
 def split_rows(job: Job) -> DataFrame:

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from payrisk.functions.distributions import chi2_sf, t_two_sided
+from payrisk.jobs.common import Job
+from payrisk.jobs.sampling import labelled
 from payrisk.plans import models, quality, reports, stats
 from payrisk.sources import schemas
 
@@ -84,3 +86,7 @@ def test_profile_reads_each_column_by_itself(spark):
     got = {(r["table_name"], r["column_name"]): tuple(r)[3:] for r in out.collect()}
     assert [got["payments", c] for c in quality.PAYMENT_COLUMNS] == [(3, 0, 2), (3, 0, 2), (0, 3, 0), (3, 0, 1), (2, 1, 1), (2, 1, 2)]
     assert len(got) == 9 and got["client_entities", "client_id"] == (0, 0, 0)
+
+
+def test_labels_carry_no_amounts(spark, sf001):
+    assert "payment_amt" not in labelled(Job(spark, sf001))._jdf.queryExecution().executedPlan().toString()
