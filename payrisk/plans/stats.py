@@ -186,25 +186,19 @@ def correlation_matrix(df: DataFrame, variables: dict[str, Column], decimals: in
 def box_summary(values: DataFrame, value: str, by: list[str]) -> DataFrame:
     """Per group: n, linear quartiles, whiskers at the furthest values within
     1.5 IQR of the quartiles, and the number of values beyond them."""
-    v = values.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
-    q = quantile_row(v, "_x", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=by)
+    v = reuse(values.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x")))
+    q = reuse(quantile_row(v, "_x", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=by, stored=True))
     q = q.withColumn("_lo_f", F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi_f", F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))
     )
-    joined = v.join(F.broadcast(q), by)
-    whiskers = joined.groupBy(*by).agg(
-        F.min(F.when(F.col("_x") >= F.col("_lo_f"), F.col("_x"))).alias("whisker_low"),
-        F.max(F.when(F.col("_x") <= F.col("_hi_f"), F.col("_x"))).alias("whisker_high"),
-    )
-    with_w = joined.join(F.broadcast(whiskers), by)
-    outliers = with_w.groupBy(*by).agg(
-        F.count_if((F.col("_x") < F.col("whisker_low")) | (F.col("_x") > F.col("whisker_high"))).alias("outliers")
-    )
-    return (
-        q.join(whiskers, by)
-        .join(outliers, by)
-        .select(*by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
+    low, high = F.col("_x") < F.col("_lo_f"), F.col("_x") > F.col("_hi_f")
+    # the values beyond a whisker are those beyond its fence
+    whiskers = v.join(F.broadcast(q), by).groupBy(*by).agg(
+        F.min(F.when(~low, F.col("_x"))).alias("whisker_low"),
+        F.max(F.when(~high, F.col("_x"))).alias("whisker_high"),
+        F.count_if(low | high).alias("outliers"),
     )
+    return q.join(whiskers, by).select(*by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
 # -- histograms and densities ---------------------------------------------------------------

@@ -90,3 +90,19 @@ def test_profile_reads_each_column_by_itself(spark):
 
 def test_labels_carry_no_amounts(spark, sf001):
     assert "payment_amt" not in labelled(Job(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("summary", [
+    lambda rows: stats.box_summary(rows, "payment_amt", ["code"]),
+])
+def test_summaries_compute_their_rows_once(spark, summary):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(200).selectExpr("id transaction_id", "id % 2 code", "double(id) payment_amt")
+    summary(rows.mapInPandas(watch, rows.schema)).collect()
+    assert seen.value == 200
