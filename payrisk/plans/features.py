@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions import day_of_week, default_label, iso_week
+from payrisk.operators.persist import reuse
 
 HISTORY_FEATURES = [
     "total_amount_paid_before",
@@ -78,7 +79,8 @@ def complete(features: DataFrame) -> DataFrame:
 
 def zscore(rows: DataFrame, columns: list[str]) -> DataFrame:
     """(x - mean) / sample std per column over its non-NULL values; NULL for a
-    NULL value or a std that is NULL or 0. One aggregation, broadcast back."""
+    NULL value or a std that is NULL or 0. One aggregation, broadcast back to the kept columns."""
+    rows = reuse(rows.select("transaction_id", *columns))
     stats = rows.agg(
         *[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in columns],
         *[F.stddev_samp(F.col(c).cast("double")).alias(f"_s_{c}") for c in columns],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.distributions import chi2_sf, t_two_sided
 from payrisk.jobs.common import Job
 from payrisk.jobs.sampling import labelled
-from payrisk.plans import drift, models, quality, reports, stats
+from payrisk.plans import drift, features, models, quality, reports, stats
 from payrisk.sources import schemas
 
 
@@ -94,6 +94,7 @@ def test_labels_carry_no_amounts(spark, sf001):
 
 @pytest.mark.parametrize("summary", [
     lambda rows: stats.box_summary(rows, "payment_amt", ["code"]),
+    lambda rows: features.zscore(rows, ["payment_amt"]),
     lambda rows: drift.feature_drift(rows, rows.sparkSession.range(5).selectExpr("double(id) payment_amt"), ["payment_amt"]),
 ])
 def test_summaries_compute_their_rows_once(spark, summary):
