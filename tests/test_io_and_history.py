@@ -94,6 +94,14 @@ def test_history_ignores_later_ids(spark, sf001):
     assert sorted(full.collect()) == sorted(part.collect())
 
 
+def test_stored_tables_are_compressed(spark, scratch):
+    wh = Warehouse(spark, "compressed_check", os.path.join(scratch, "wh_compressed"))
+    rows = spark.createDataFrame([(1, "a")], "transaction_id long, v string")
+    wh.load_if_absent(rows, "loaded")
+    files = wh.table("loaded").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_broken_csv_records_are_read_or_refused(spark, scratch):
     path = os.path.join(scratch, "broken_csv")
     # a code with a line break, made up for the test
