@@ -99,6 +99,7 @@ def test_stored_tables_are_compressed(spark, scratch):
     rows = spark.createDataFrame([(1, "a")], "transaction_id long, v string")
     wh.load_if_absent(rows, "loaded")
     files = wh.table("loaded").inputFiles()
+    files += wh.replace_table(rows, "replaced").inputFiles()
     assert files and all(f.endswith(".zstd.parquet") for f in files)
 
 
