@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from payrisk.jobs.common import Job
 from payrisk.plans.analysis import analysis_rows, read_analysis_csv, write_analysis_csv
+from payrisk.plans.deliveries import id_range
 from payrisk.plans.history import history_slices, payment_history, payment_history_as_written
 from payrisk.sources import schemas
+from payrisk.sources.buckets import BucketedTable
 from payrisk.sources.files import MissingColumnsError, read_csv_by_name, read_payments
 from payrisk.sources.warehouse import Warehouse
 
@@ -100,6 +102,7 @@ def test_stored_tables_are_compressed(spark, scratch):
     wh.load_if_absent(rows, "loaded")
     files = wh.table("loaded").inputFiles()
     files += wh.replace_table(rows, "replaced").inputFiles()
+    files += BucketedTable(wh, "bucketed", id_range).replace(rows, None, size=10).inputFiles()
     assert files and all(f.endswith(".zstd.parquet") for f in files)
 
 
