@@ -164,6 +164,24 @@ def test_knn_skips_far_cells_without_losing_neighbours(spark):
     assert knn.nearest(queries, refs.limit(0), 3).count() == 0
 
 
+def test_knn_across_folds(spark):
+    # random points, a third of them equal and most of these in one fold; generated for the test
+    rng = np.random.default_rng(11)
+    points = np.concatenate([rng.integers(0, 30, size=(300, 3)).astype(float), np.full((150, 3), 4.0)])
+    fold = np.concatenate([np.arange(300) % 3, np.repeat([0, 0, 0, 0, 1], 30)])
+    rows = spark.createDataFrame(
+        [(0, int(fold[i]), i, [float(v) for v in p], i % 2) for i, p in enumerate(points)],
+        "group long, fold int, rid long, features array<double>, label int")
+    for metric in ("euclidean", "manhattan"):
+        got = {}
+        for r in knn.nearest(rows.withColumnRenamed("rid", "qid"), rows, 4, metric, cell_rows=15, part_rows=40).orderBy("rank").collect():
+            got.setdefault(r["qid"], []).append(r["rid"])
+        for i, p in enumerate(points):
+            diff, others = points - p, np.flatnonzero(fold != fold[i])
+            d = np.abs(diff).sum(1) if metric == "manhattan" else np.sqrt((diff * diff).sum(1))
+            assert got[i] == others[np.lexsort((others, d[others]))][:4].tolist()
+
+
 def test_knn_votes(spark):
     refs = spark.createDataFrame([(0, 1, [0.0], 1), (0, 2, [2.0], 0), (0, 3, [3.0], 0)], "group long, rid long, features array<double>, label int")
     queries = spark.createDataFrame([(0, 10, [0.5]), (0, 11, [0.0])], "group long, qid long, features array<double>")
