@@ -6,6 +6,7 @@ import math
 
 from payrisk.jobs import models
 from payrisk.jobs.common import Job
+from payrisk.operators.persist import reuse
 from payrisk.plans import features as feat
 from payrisk.plans import reports
 
@@ -34,3 +35,13 @@ def test_scheduled_scores_are_probabilities(spark, sf001):
     assert all(r["prediction"] == int(r["probability"] > 0.5) for r in rows)
     ids = [r["transaction_id"] for r in rows]
     assert len(ids) == len(set(ids))
+
+
+def test_synthetic_rows_keep_no_majority_features(spark, sf001, monkeypatch):
+    kept = []
+    monkeypatch.setattr(models, "reuse", lambda df: kept.append(reuse(df)) or kept[-1])
+    got = models.smote_oversample(spark, sf001)
+    stored = [df for df in kept if "features" in df.columns]
+    sizes = {r["label"]: r["count"] for r in stored[0].groupBy("label").count().collect()}
+    assert [df.where("features is not null").count() for df in stored] == [min(sizes.values())]
+    assert got.count() == max(sizes.values()) - min(sizes.values())
